@@ -1,0 +1,18 @@
+"""Join helpers: broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from finmart.config import DEFAULT_SETTINGS
+
+
+def small_side(df: DataFrame, limit: int = DEFAULT_SETTINGS.broadcast_row_limit) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``limit`` rows.
+
+    The check reads at most ``limit + 1`` rows, so it stays cheap on a large input. A larger side is
+    returned unmarked and joins by shuffle, where adaptive execution can still split skewed keys.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
