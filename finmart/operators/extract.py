@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from finmart.config import DEFAULT_SETTINGS, Settings
 from finmart.functions.a1 import col_index
 from finmart.operators import grid as GR
 from finmart.operators.dimensions import attach_dept_names, name_status, resolve_names
@@ -334,7 +335,7 @@ def period_candidates(cells: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.withColumn("overtime_hrs", F.col("double_time") + F.col("overtime")).drop("is_data")
 
 
-def _hours_rows(cand: DataFrame, aliases: DataFrame, departments: DataFrame, calendar: DataFrame) -> DataFrame:
+def _hours_rows(cand: DataFrame, aliases: DataFrame, departments: DataFrame, settings: Settings) -> DataFrame:
     resolved = resolve_names(cand, aliases, "name")
     out = resolved.select(
         "path",
@@ -350,10 +351,10 @@ def _hours_rows(cand: DataFrame, aliases: DataFrame, departments: DataFrame, cal
         "total_fte",
     )
     out = attach_dept_names(out, departments)
-    return with_period_start(out, calendar).select(*out.columns)
+    return with_period_start(out, settings).select(*out.columns)
 
 
-def extract_hours_history(cells: DataFrame, aliases: DataFrame, departments: DataFrame, calendar: DataFrame) -> DataFrame:
+def extract_hours_history(cells: DataFrame, aliases: DataFrame, departments: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Hours rows per department and pay period from the yearly history workbooks."""
     cand = history_candidates(cells)
     z = F.lit(0.0)
@@ -368,13 +369,13 @@ def extract_hours_history(cells: DataFrame, aliases: DataFrame, departments: Dat
         "total_hrs",
         F.coalesce("total_fte", z).alias("total_fte"),
     )
-    return _hours_rows(cand, aliases, departments, calendar)
+    return _hours_rows(cand, aliases, departments, settings)
 
 
-def extract_hours(cells: DataFrame, labels: DataFrame, aliases: DataFrame, departments: DataFrame, calendar: DataFrame) -> DataFrame:
+def extract_hours(cells: DataFrame, labels: DataFrame, aliases: DataFrame, departments: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Hours rows per department from the per-pay-period payroll workbooks."""
     cand = period_candidates(cells, labels).where(F.col("name").isNotNull())
-    return _hours_rows(cand, aliases, departments, calendar)
+    return _hours_rows(cand, aliases, departments, settings)
 
 
 def unmatched_names(candidates: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -58,14 +58,18 @@ def grid_find(cells: DataFrame, value: str, start: str = "A1") -> DataFrame:
 def _next_free(occupied: DataFrame, axis: str, start: int, limit: DataFrame, limit_col: str) -> DataFrame:
     """Smallest position >= ``start`` and <= the sheet's ``limit_col`` missing from ``occupied``.
 
-    Candidates are ``start`` itself and the position after each occupied one; the first candidate
-    that is not occupied is the answer.
+    ``occupied`` holds distinct positions >= ``start``. Numbered in order, the positions of the run
+    that begins at ``start`` are exactly those with ``pos - number == start - 1``, so the first free
+    position is ``start`` plus the length of that run: one window and one aggregate, no join of
+    candidates against occupied positions.
     """
-    after = occupied.select(*SHEET, (F.col(axis) + 1).alias(axis))
-    first = limit.select(*SHEET, F.lit(start).alias(axis))
-    cand = after.unionByName(first).join(occupied, [*SHEET, axis], "left_anti")
-    cand = cand.join(limit.select(*SHEET, limit_col), list(SHEET)).where(F.col(axis) <= F.col(limit_col))
-    return cand.groupBy(*SHEET).agg(F.min(axis).alias("free"))
+    by_pos = Window.partitionBy(*SHEET).orderBy(axis)
+    numbered = occupied.where(F.col(axis) >= start).withColumn("_n", F.row_number().over(by_pos))
+    run = numbered.groupBy(*SHEET).agg(F.count_if(F.col(axis) - F.col("_n") == start - 1).alias("_run"))
+    free = limit.select(*SHEET, limit_col).join(run, list(SHEET), "left").select(
+        *SHEET, (F.lit(start) + F.coalesce(F.col("_run"), F.lit(0))).alias("free"), limit_col
+    )
+    return free.where(F.col("free") <= F.col(limit_col)).select(*SHEET, "free")
 
 
 def grid_next_row(cells: DataFrame, columns: str, start_row: int = 1) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from finmart.config import DEFAULT_SETTINGS, Settings
 from finmart.functions.dates import days_in_month
-from finmart.operators.joins import small_side
 from finmart.schemas import HOUR_MEASURES
 
 HOURS = HOUR_MEASURES[:5]
@@ -63,12 +62,29 @@ def calendar_for_labels(hours: DataFrame, settings: Settings = DEFAULT_SETTINGS)
     return pay_calendar(years, settings)
 
 
-def _with_calendar_start(hours: DataFrame, calendar: DataFrame) -> DataFrame:
-    cal = small_side(calendar.select("pay_period", F.col("start_date").alias("calendar_start")))
-    return hours.join(cal, "pay_period", "left")
+def label_start(label: Column | str = "pay_period", settings: Settings = DEFAULT_SETTINGS) -> Column:
+    """Calendar start of a ``YYYY-NN`` label, or NULL when the label is not in the pay calendar.
+
+    The calendar of every year has a closed form, so looking a label up needs no calendar table:
+    period ``NN`` of year ``Y`` exists when ``1 <= NN <= `` the number of periods of ``Y``.
+    """
+    c = F.col(label) if isinstance(label, str) else label
+    n_days = settings.pay_period_days
+    well_formed = c.rlike(r"^[0-9]{4}-[0-9]{2}$")
+    year = F.when(well_formed, F.substring(c, 1, 4).cast("int"))
+    year = F.when(year >= 1, year)
+    num = F.when(well_formed, F.substring(c, 6, 2).cast("int"))
+    first = _first_period_start(year, settings)
+    count = F.floor((F.datediff(F.make_date(year, F.lit(12), F.lit(31)), first) - (n_days - 1)) / F.lit(float(n_days))) + 1
+    start = F.date_add(first, ((num - 1) * n_days).cast("int"))
+    return F.when(year.isNotNull() & num.between(F.lit(1), count), start)
+
+
+def _with_calendar_start(hours: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    return hours.withColumn("calendar_start", label_start("pay_period", settings))
 
 
-def prorate_hours(hours: DataFrame, calendar: DataFrame) -> DataFrame:
+def prorate_hours(hours: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Hours and FTE per (dept_id, month), each pay period spread over the months it touches.
 
     A period starts on its ``start_date``, else on its label's calendar start; rows with neither are
@@ -76,7 +92,7 @@ def prorate_hours(hours: DataFrame, calendar: DataFrame) -> DataFrame:
     measures add ``value * d / 14`` and FTE adds ``total_fte * d / days_in_month``. Every row counts,
     repeats and negative adjustments included, so hours are conserved per department.
     """
-    h = _with_calendar_start(hours, calendar)
+    h = _with_calendar_start(hours, settings)
     start = F.coalesce(F.col("start_date"), F.col("calendar_start"))
     h = h.select("dept_id", "dept_name", *HOUR_MEASURES, start.alias("p_start")).where(F.col("p_start").isNotNull())
     h = h.withColumn("p_end", F.date_add("p_start", 13))
@@ -102,10 +118,9 @@ def prorate_hours(hours: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def unknown_pay_periods(hours: DataFrame, calendar: DataFrame) -> DataFrame:
+def unknown_pay_periods(hours: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Rows whose label is not in the calendar, per (pay_period, dept_id)."""
-    known = small_side(calendar.select("pay_period").distinct())
-    unknown = hours.join(known, "pay_period", "left_anti")
+    unknown = hours.where(label_start("pay_period", settings).isNull())
     return unknown.groupBy("pay_period", "dept_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("start_date").isNull()).alias("n_without_start"),
@@ -113,9 +128,9 @@ def unknown_pay_periods(hours: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def repeated_pay_period_supply(hours: DataFrame, calendar: DataFrame) -> DataFrame:
+def repeated_pay_period_supply(hours: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Fortnights supplied two or more times for a cost center, under one label or several."""
-    h = _with_calendar_start(hours, calendar)
+    h = _with_calendar_start(hours, settings)
     h = h.withColumn("period_start", F.coalesce("start_date", "calendar_start")).where(
         F.col("period_start").isNotNull()
     )
@@ -131,21 +146,20 @@ def repeated_pay_period_supply(hours: DataFrame, calendar: DataFrame) -> DataFra
     )
 
 
-def attach_period_start(hours: DataFrame, calendar: DataFrame) -> DataFrame:
+def attach_period_start(hours: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each label's calendar start, with counts of rows whose own start is missing or different."""
-    h = _with_calendar_start(hours, calendar)
+    h = _with_calendar_start(hours, settings)
     differs = F.col("start_date").isNotNull() & (
         F.col("calendar_start").isNull() | (F.col("start_date") != F.col("calendar_start"))
     )
-    return h.groupBy("pay_period").agg(
-        F.first("calendar_start", ignorenulls=True).alias("calendar_start"),
+    return h.groupBy("pay_period", "calendar_start").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("start_date").isNull()).alias("n_start_null"),
         F.count_if(differs).alias("n_start_differs"),
     )
 
 
-def with_period_start(hours: DataFrame, calendar: DataFrame) -> DataFrame:
+def with_period_start(hours: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Fill ``start_date`` from the calendar, keeping a row's own start where it has one."""
-    h = _with_calendar_start(hours, calendar)
+    h = _with_calendar_start(hours, settings)
     return h.withColumn("start_date", F.coalesce("start_date", "calendar_start")).drop("calendar_start")

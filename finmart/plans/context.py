@@ -43,13 +43,9 @@ class ReportContext:
     def layout_rows(self) -> list[ST.LayoutRow]:
         return ST.read_layout(self.layout)
 
-    @functools.cached_property
-    def pay_calendar(self) -> DataFrame:
-        return paycal.calendar_for_labels(self.t.pay_period_hours, self.settings)
-
     @functools.cached_property
     def monthly_hours(self) -> DataFrame:
-        return paycal.prorate_hours(self.t.pay_period_hours, self.pay_calendar)
+        return paycal.prorate_hours(self.t.pay_period_hours, self.settings)
 
     @functools.cached_property
     def bounds(self) -> tuple:

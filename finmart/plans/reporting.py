@@ -13,7 +13,10 @@ from finmart.operators import metrics as ME
 from finmart.operators import months as MO
 from finmart.operators import paycal
 from finmart.operators import reports as RE
+from finmart.operators import statement as ST
 from finmart.plans.context import ReportContext
+from finmart.session import fresh_dir
+from finmart.sources import snapshot as SN
 from finmart.schemas import MONEY_SUM
 
 
@@ -61,19 +64,19 @@ def prorate_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def unknown_pay_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Pay-period rows whose label is not in the pay calendar."""
     ctx = _ctx(spark, data_dir, settings)
-    return paycal.unknown_pay_periods(ctx.t.pay_period_hours, ctx.pay_calendar)
+    return paycal.unknown_pay_periods(ctx.t.pay_period_hours, settings)
 
 
 def repeated_pay_period_supply(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Fortnights supplied more than once for a cost center."""
     ctx = _ctx(spark, data_dir, settings)
-    return paycal.repeated_pay_period_supply(ctx.t.pay_period_hours, ctx.pay_calendar)
+    return paycal.repeated_pay_period_supply(ctx.t.pay_period_hours, settings)
 
 
 def attach_period_start(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each pay-period label's calendar start and the rows whose own start is missing or differs."""
     ctx = _ctx(spark, data_dir, settings)
-    return paycal.attach_period_start(ctx.t.pay_period_hours, ctx.pay_calendar)
+    return paycal.attach_period_start(ctx.t.pay_period_hours, settings)
 
 
 # Budgets, contracted hours and the KPI month.
@@ -284,3 +287,39 @@ def format_finance(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     led = _ctx(spark, data_dir, settings).t.ledger_lines
     sums = led.groupBy("dept_id", "month").agg(F.sum("actual").cast(MONEY_SUM).alias("actual"))
     return sums.withColumn("formatted", money_text("actual"))
+
+
+def department_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, report_root: str | None = None
+) -> DataFrame:
+    """Build and publish the full report of every group and month.
+
+    Parts: the income statement with subtotals, workload and hours histories, the hours and
+    contracted-hours tables, the scorecard and the KPI status. Each part is written under one new
+    report version; the result lists the parts with their row counts.
+    """
+    ctx = _ctx(spark, data_dir, settings)
+    root = report_root or fresh_dir(spark, "department-report")
+    version = SN.new_version()
+    statement = ST.income_statement(ctx.cells, ctx.layout, ctx.layout_rows)
+    history = ME.hours_history(ctx.monthly_hours, ctx.groups)
+    month = ctx.group_hours.where(ME.in_spine(F.col("month"), ctx.bounds))
+    parts = {
+        "income_statement": statement,
+        "volume_history": ctx.volume_history,
+        "hours_history": history,
+        "hours_mix": RE.hours_mix(history),
+        "hours_summary": RE.hours_summary(month, ME.hours_ytd(ctx.group_hours, ctx.bounds, settings)),
+        "contracted_summary": RE.contracted_summary(ctx.contracted),
+        "year_over_year": RE.year_over_year(ctx.volume_history),
+    }
+    counts = {name: SN.write_table(df, SN.table_dir(root, version, name)) for name, df in parts.items()}
+    written = spark.read.parquet(SN.table_dir(root, version, "income_statement"))
+    counts["statement_subtotals"] = SN.write_table(
+        ST.statement_subtotals(written), SN.table_dir(root, version, "statement_subtotals")
+    )
+    counts["scorecard"] = SN.write_table(scorecard(ctx), SN.table_dir(root, version, "scorecard"))
+    card = spark.read.parquet(SN.table_dir(root, version, "scorecard"))
+    counts["kpi_status"] = SN.write_table(KP.kpi_status(card, settings), SN.table_dir(root, version, "kpi_status"))
+    SN.write_manifest(spark, root, version, counts)
+    return SN.manifest_counts(spark, root, version)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from finmart.config import DEFAULT_SETTINGS, Settings
 from finmart.operators import dimensions as DI
 from finmart.operators import extract as EX
-from finmart.operators import paycal
 from finmart.operators import quality as QU
 from finmart.sources import files as FI
 from finmart.sources.tables import Tables
@@ -17,13 +16,21 @@ from finmart.sources.tables import Tables
 class WorkbookInputs:
     """The kept cells of one data folder split by feed, with the dimension tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, cells: DataFrame | None = None):
-        self.t = Tables(spark, data_dir)
+    def __init__(self, cells: DataFrame, aliases: DataFrame, departments: DataFrame, settings: Settings = DEFAULT_SETTINGS):
         self.settings = settings
-        self.all_cells = cells if cells is not None else self.t.sheet_cells
-        self.cells = FI.kept_cells(self.all_cells)
-        self.aliases = self.t.dept_aliases
-        self.departments = self.t.departments
+        self.all_cells = cells
+        self.cells = FI.kept_cells(cells)
+        self.aliases = aliases
+        self.departments = departments
+
+    @classmethod
+    def from_frames(cls, cells: DataFrame, aliases: DataFrame, departments: DataFrame, settings: Settings = DEFAULT_SETTINGS):
+        return cls(cells, aliases, departments, settings)
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS):
+        t = Tables(spark, data_dir)
+        return cls(t.sheet_cells, t.dept_aliases, t.departments, settings)
 
     @property
     def workload_cells(self) -> DataFrame:
@@ -50,9 +57,6 @@ class WorkbookInputs:
     def period_cells(self) -> DataFrame:
         return self.cells.where(F.col("path").startswith("payroll/") & ~F.col("path").contains("/history/"))
 
-    def calendar(self, labels: DataFrame) -> DataFrame:
-        return paycal.calendar_for_labels(labels.select("pay_period"), self.settings)
-
     def volumes(self) -> DataFrame:
         return EX.extract_volumes(self.workload_cells)
 
@@ -66,12 +70,10 @@ class WorkbookInputs:
         return EX.extract_ledger(self.ledger_cells, self.aliases, self.departments)
 
     def hours_history(self) -> DataFrame:
-        cal = self.calendar(EX.history_candidates(self.history_cells))
-        return EX.extract_hours_history(self.history_cells, self.aliases, self.departments, cal)
+        return EX.extract_hours_history(self.history_cells, self.aliases, self.departments, self.settings)
 
     def hours(self) -> DataFrame:
-        labels = self.period_labels
-        return EX.extract_hours(self.period_cells, labels, self.aliases, self.departments, self.calendar(labels))
+        return EX.extract_hours(self.period_cells, self.period_labels, self.aliases, self.departments, self.settings)
 
 
 def discover_files(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, exclude: tuple[str, ...] = ()) -> DataFrame:
@@ -91,43 +93,43 @@ def period_from_path(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def attach_units(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Unit of every department of the workload sheets."""
-    return EX.attach_units(WorkbookInputs(spark, data_dir, settings).workload_cells)
+    return EX.attach_units(WorkbookInputs.from_folder(spark, data_dir, settings).workload_cells)
 
 
 def extract_volumes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Monthly workload rows from the side-by-side year blocks."""
-    return WorkbookInputs(spark, data_dir, settings).volumes()
+    return WorkbookInputs.from_folder(spark, data_dir, settings).volumes()
 
 
 def join_budget_inputs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Budget rows joined to goals and prior-year UOS before zero-filling."""
-    j = EX.join_budget_inputs(WorkbookInputs(spark, data_dir, settings).support_cells)
+    j = EX.join_budget_inputs(WorkbookInputs.from_folder(spark, data_dir, settings).support_cells)
     return j.select("path", "budget_row", "dept_id", "goal", "budget_uos")
 
 
 def extract_budget(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Budget rows per department from the supporting workbooks."""
-    return WorkbookInputs(spark, data_dir, settings).budget()
+    return WorkbookInputs.from_folder(spark, data_dir, settings).budget()
 
 
 def extract_contracted(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Contracted hours per department and year, with the cut-off date."""
-    return WorkbookInputs(spark, data_dir, settings).contracted()
+    return WorkbookInputs.from_folder(spark, data_dir, settings).contracted()
 
 
 def extract_ledger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Ledger rows from the monthly ledger workbooks."""
-    return WorkbookInputs(spark, data_dir, settings).ledger()
+    return WorkbookInputs.from_folder(spark, data_dir, settings).ledger()
 
 
 def extract_hours_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Hours rows from the yearly history workbooks."""
-    return WorkbookInputs(spark, data_dir, settings).hours_history()
+    return WorkbookInputs.from_folder(spark, data_dir, settings).hours_history()
 
 
 def extract_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Hours rows from the per-pay-period payroll workbooks."""
-    return WorkbookInputs(spark, data_dir, settings).hours()
+    return WorkbookInputs.from_folder(spark, data_dir, settings).hours()
 
 
 def resolve_aliases(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -148,7 +150,7 @@ def alias_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def unmatched_names(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Per source file, the cost-center names no alias resolves."""
-    w = WorkbookInputs(spark, data_dir, settings)
+    w = WorkbookInputs.from_folder(spark, data_dir, settings)
     cand = (
         EX.ledger_candidates(w.ledger_cells).select("path", "name")
         .unionByName(EX.history_candidates(w.history_cells).select("path", "name"))

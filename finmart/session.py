@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,7 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
     It is ``spark.checkpoint.dir`` as the session was configured, or the directory set later with
-    ``SparkContext.setCheckpointDir``. Jobs fail instead of falling back to a machine-local folder.
+    ``SparkContext.setCheckpointDir``. Only a local-mode session without either gets a fresh local
+    folder; on a cluster the job fails rather than write to one machine's disk.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -41,6 +43,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with; a fresh local folder serves.
+        local = tempfile.mkdtemp(prefix="finmart-")
+        spark.sparkContext.setCheckpointDir(local)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "no shared folder configured: set spark.checkpoint.dir (or call SparkContext.setCheckpointDir) "
         "to a folder that every executor can reach"
