@@ -25,6 +25,13 @@ class GroupIndex:
     groups: DataFrame  # group_id: every group, members or not
     members: DataFrame  # group_id, dept_id, depth: one row per group and member department
     n_members_rows: int
+    n_groups: int = 0
+    broadcast_limit: int = DEFAULT_SETTINGS.broadcast_row_limit
+
+    @property
+    def small_groups(self) -> bool:
+        """Whether a table with one row per group is small enough to broadcast."""
+        return self.n_groups <= self.broadcast_limit
 
     def member_pairs(self, limit: int = DEFAULT_SETTINGS.broadcast_row_limit) -> DataFrame:
         """``(group_id, dept_id)``, broadcast when the counted member rows are at most ``limit``."""
@@ -67,6 +74,7 @@ def flatten_groups(edges: DataFrame, levels_per_round: int = 4) -> GroupIndex:
         stats = reached.agg(
             F.min(F.when(F.col("group_id") == F.col("node"), F.col("group_id"))).alias("on_cycle"),
             F.count_if(F.col("depth") == depth).alias("n_last"),
+            F.count_distinct("group_id").alias("n_groups"),
         ).first()
         if stats["on_cycle"] is not None:
             raise GroupCycleError(f"report groups contain a cycle through group {stats['on_cycle']!r}")
@@ -83,7 +91,7 @@ def flatten_groups(edges: DataFrame, levels_per_round: int = 4) -> GroupIndex:
     )
     n = members.count()
     groups = e.select(F.col("parent").alias("group_id")).distinct()
-    return GroupIndex(groups=groups, members=members, n_members_rows=n)
+    return GroupIndex(groups=groups, members=members, n_members_rows=n, n_groups=int(stats["n_groups"]))
 
 
 def fan_out(facts: DataFrame, index: GroupIndex) -> DataFrame:

@@ -19,11 +19,23 @@ from finmart.operators import metrics as ME
 from finmart.operators import months as MO
 from finmart.operators import paycal
 from finmart.operators import statement as ST
-from finmart.operators.joins import small_side
 from finmart.schemas import MONEY_SUM
+from finmart.session import shared_dir
 from finmart.sources.tables import Tables
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """Materialise a group-level aggregate that several reports of the run read.
+
+    These tables have one row per group (or per group and month), far fewer rows than the facts
+    they summarise. Checkpointing them once into the shared folder saves recomputing the fan-out
+    and aggregation for every report that uses them, survives the loss of an executor, and turns
+    them into plain scans so the large report plans built on top stay cheap to plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class ReportContext:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS):
         self.spark = spark
@@ -68,7 +80,7 @@ class ReportContext:
 
     @functools.cached_property
     def volume_history(self) -> DataFrame:
-        return ME.volume_history(self.workload, self.groups)
+        return _shared(ME.volume_history(self.workload, self.groups))
 
     @functools.cached_property
     def group_workload(self) -> DataFrame:
@@ -76,15 +88,15 @@ class ReportContext:
 
     @functools.cached_property
     def group_hours(self) -> DataFrame:
-        return ME.group_monthly_hours(self.monthly_hours, self.groups)
+        return _shared(ME.group_monthly_hours(self.monthly_hours, self.groups))
 
     @functools.cached_property
     def kpi(self) -> DataFrame:
-        return ME.kpi_months(self.workload, self.t.ledger_lines, self.groups, self.settings)
+        return _shared(ME.kpi_months(self.workload, self.t.ledger_lines, self.groups, self.settings))
 
     @functools.cached_property
     def rollup(self) -> DataFrame:
-        return ME.budget_rollup(self.t.dept_budgets, self.t.stat_uos, self.groups)
+        return _shared(ME.budget_rollup(self.t.dept_budgets, self.t.stat_uos, self.groups))
 
     @functools.cached_property
     def phasing(self) -> DataFrame:
@@ -96,13 +108,14 @@ class ReportContext:
 
     @functools.cached_property
     def denominator(self) -> DataFrame:
-        return KP.kpi_denominator(self.group_workload, self.kpi)
+        return KP.kpi_denominator(self.group_workload, self.kpi, self.groups.small_groups)
 
     @functools.cached_property
     def kpi_statement(self) -> DataFrame:
         """Income statement rows of each group at its KPI month only."""
         k = self.kpi.where(F.col("kpi_month").isNotNull()).select("group_id", F.col("kpi_month").alias("month"))
-        cells = self.cells.join(small_side(k), ["group_id", "month"], "left_semi")
+        k = F.broadcast(k) if self.groups.small_groups else k
+        cells = self.cells.join(k, ["group_id", "month"], "left_semi")
         return ST.income_statement(cells, self.layout, self.layout_rows)
 
     @functools.cached_property
@@ -124,5 +137,5 @@ class ReportContext:
             phasing_kpi,
             self.rollup,
             self.contracted,
-            KP.ytd_hours_at_kpi(self.group_hours, self.kpi),
+            KP.ytd_hours_at_kpi(self.group_hours, self.kpi, self.groups.small_groups),
         )
