@@ -5,9 +5,10 @@ that become one line when ledger rows match, ``wildcard`` accounts that become a
 line per category found, and ``total`` rows that are signed sums of earlier lines chosen by path
 prefix. The plan is:
 
-1. ``group_cells``: fan ledger rows out to groups and sum them per (group, month, account,
-   category). This is the only step that reads the ledger; partial sums are combined before the
-   shuffle.
+1. ``group_cells``: sum the ledger per (department, month, account, category), fan those sums
+   out to groups and sum again per (group, month, account, category). This is the only step that
+   reads the ledger. Amounts are summed as exact integer cents (longs, not wide decimals) and turned
+   back into ``decimal(38,2)`` once, on output.
 2. ``statement_lines``: join the cells to the layout rules (a small, fixed table, broadcast) and sum
    per line.
 3. Totals are conditional sums over the lines; headers and totals are generated for every
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import dataclasses
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,20 +79,39 @@ def _amount_sums(sign: Column | None = None) -> list[Column]:
     return [F.sum(F.col(a) * sign).alias(a) for a in AMOUNTS]
 
 
+def to_cents(c: Column | str) -> Column:
+    """A 2-decimal amount as exact integer cents."""
+    col = F.col(c) if isinstance(c, str) else c
+    return (col * 100).cast("long")
+
+
+def from_cents(c: Column | str) -> Column:
+    col = F.col(c) if isinstance(c, str) else c
+    return (col.cast(MONEY_SUM) / F.lit(100)).cast(MONEY_SUM)
+
+
 def _money(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).cast(MONEY_SUM).alias(c) if c in AMOUNTS else F.col(c) for c in df.columns])
+    """Cents columns back to ``decimal(38,2)`` amounts."""
+    return df.select(*[from_cents(c).alias(c) if c in AMOUNTS else F.col(c) for c in df.columns])
 
 
 def group_cells(ledger: DataFrame, index: GroupIndex) -> DataFrame:
-    """Ledger amounts per (group_id, month, ledger_acct, category), repeats included."""
+    """Ledger amounts in cents per (group_id, month, ledger_acct, category), repeats included.
+
+    Summing per department first keeps the fan-out to groups (every row goes to several
+    overlapping groups) after the first shuffle, on rows already reduced to the ledger's grain, and
+    spreads a department that books a large share of the ledger over its months and accounts.
+    """
     led = ledger.select(
-        "month", "ledger_acct", "dept_id", ledger_category().alias("category"), *AMOUNTS
+        "month", "ledger_acct", "dept_id", ledger_category().alias("category"), *[to_cents(a).alias(a) for a in AMOUNTS]
     )
-    cells = fan_out(led, index).groupBy("group_id", "month", "ledger_acct", "category").agg(*_amount_sums())
+    per_dept = led.groupBy("dept_id", "month", "ledger_acct", "category").agg(*_amount_sums())
+    cells = fan_out(per_dept, index).groupBy("group_id", "month", "ledger_acct", "category").agg(*_amount_sums())
     # Every later step of a statement works within one (group, month) block; partitioning the
     # aggregated cells on that key once lets the line sums, ranks, totals and line numbers run
-    # without further shuffles.
-    return cells.repartition("group_id", "month")
+    # without further shuffles. The cells feed both the lines and the block list; column pruning
+    # makes those two reads differ, so they are kept rather than rebuilt from the ledger twice.
+    return cells.repartition("group_id", "month").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def statement_lines(cells: DataFrame, layout: DataFrame) -> DataFrame:
@@ -197,11 +218,15 @@ def statement_blocks(cells: DataFrame) -> DataFrame:
 
 def statement_totals(lines: DataFrame, blocks: DataFrame, layout_rows: list[LayoutRow]) -> DataFrame:
     """Total rows of every block: pos, label and the signed sums of earlier lines by prefix."""
+    return _money(_total_sums(lines, blocks, layout_rows))
+
+
+def _total_sums(lines: DataFrame, blocks: DataFrame, layout_rows: list[LayoutRow]) -> DataFrame:
     totals = [t for t in layout_rows if t.kind == "total"]
     if not totals:
         return blocks.select(
             "group_id", "month", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("label"),
-            *[F.lit(None).cast(MONEY_SUM).alias(a) for a in AMOUNTS],
+            *[F.lit(None).cast("long").alias(a) for a in AMOUNTS],
         ).limit(0)
     contrib = lines.select(
         "group_id",
@@ -222,12 +247,12 @@ def statement_totals(lines: DataFrame, blocks: DataFrame, layout_rows: list[Layo
         "group_id",
         "month",
         F.explode(F.expr("array(" + ", ".join(str(t.pos) for t in totals) + ")")).alias("pos"),
-        *[F.lit(0).cast(MONEY_SUM).alias(a) for a in AMOUNTS],
+        *[F.lit(0).cast("long").alias(a) for a in AMOUNTS],
     )
     summed = zero.unionByName(contrib.select(zero.columns)).groupBy("group_id", "month", "pos").agg(*_amount_sums())
     labels = _literal_rows([{"pos": t.pos, "t_label": t.label} for t in totals])
     label_of = F.filter(labels, lambda x: x["pos"] == F.col("pos"))[0]["t_label"]
-    return _money(summed.select("group_id", "month", "pos", label_of.alias("label"), *AMOUNTS))
+    return summed.select("group_id", "month", "pos", label_of.alias("label"), *AMOUNTS)
 
 
 def income_statement(cells: DataFrame, layout: DataFrame, layout_rows: list[LayoutRow]) -> DataFrame:
@@ -237,7 +262,7 @@ def income_statement(cells: DataFrame, layout: DataFrame, layout_rows: list[Layo
     lines are ``line`` rows when ledger rows match; totals are ``total`` rows. ``line_no`` numbers
     the rows of a block in layout order, a wildcard's lines following its header by category.
     """
-    lines = statement_lines(cells, layout)
+    lines = statement_lines(cells, layout).persist(StorageLevel.MEMORY_AND_DISK)
     blocks = statement_blocks(cells)
     headers = [
         {"pos": r.pos, "kind": "header", "hier": r.hier, "label": r.label}
@@ -254,12 +279,10 @@ def income_statement(cells: DataFrame, layout: DataFrame, layout_rows: list[Layo
         F.col("h.kind").alias("kind"),
         F.col("h.hier").alias("hier"),
         F.col("h.label").alias("label"),
-        *[F.lit(0).cast(MONEY_SUM).alias(a) for a in AMOUNTS],
+        *[F.lit(0).cast("long").alias(a) for a in AMOUNTS],
     )
-    line_rows = _money(lines.select(
-        "group_id", "month", "pos", "rank", F.lit("line").alias("kind"), "hier", "label", *AMOUNTS
-    ))
-    totals_rows = statement_totals(lines, blocks, layout_rows)
+    line_rows = lines.select("group_id", "month", "pos", "rank", F.lit("line").alias("kind"), "hier", "label", *AMOUNTS)
+    totals_rows = _total_sums(lines, blocks, layout_rows)
     hier_of = _literal_rows([{"pos": t.pos, "t_hier": t.hier} for t in layout_rows if t.kind == "total"] or [{"pos": -1, "t_hier": ""}])
     total_rows = totals_rows.select(
         "group_id",
@@ -280,7 +303,7 @@ def income_statement(cells: DataFrame, layout: DataFrame, layout_rows: list[Layo
         "kind",
         "hier",
         "label",
-        *[F.col(a).cast(MONEY_SUM).alias(a) for a in AMOUNTS],
+        *[from_cents(a).alias(a) for a in AMOUNTS],
     )
 
 
@@ -309,6 +332,9 @@ def statement_subtotals(statement: DataFrame) -> DataFrame:
     own amounts. Each row's ancestors are the prefixes of its hier that end just before a ``|``, so
     the rollup is one explode and one aggregation rather than a comparison of all row pairs.
     """
+    # The statement is read three times below (ancestors, leaves, result); keep it rather than
+    # building it three times. It spills to disk when it does not fit in memory.
+    statement = statement.persist(StorageLevel.MEMORY_AND_DISK)
     parts = F.split(F.col("hier"), r"\|", -1)
     ancestors = F.when(
         F.size(parts) > 1,

@@ -18,12 +18,12 @@ from finmart.streaming.sinks import read_latest_epoch
 from tests.compare import assert_same_rows
 
 
-def _feed_in_two_runs(spark, df, split_col, src, schema, start):
-    """Write rows before the median of ``split_col``, run; write the rest, run again from the checkpoint."""
-    mid = df.approxQuantile(split_col, [0.5], 0.0)[0]
-    df.where(F.col(split_col) < mid).write.parquet(f"{src}/a")
+def _feed_in_two_runs(spark, df, order, src, schema, start):
+    """Write rows before the median of ``order``, run; write the rest, run again from the checkpoint."""
+    mid = df.agg(F.percentile_approx(order, 0.5)).first()[0]
+    df.where(order < mid).write.parquet(f"{src}/a")
     start(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")).awaitTermination()
-    df.where(F.col(split_col) >= mid).write.parquet(f"{src}/b")
+    df.where(order >= mid).write.parquet(f"{src}/b")
     start(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")).awaitTermination()
 
 
@@ -35,7 +35,7 @@ def test_payroll_stream_equals_batch(spark, small_dir, tmp_path):
         return SP.start_monthly_hours(stream.drop("_n"), f"{base}/out", f"{base}/ck")
 
     schema = INPUT_SCHEMAS["pay_period_hours"].add("_n", "long")
-    _feed_in_two_runs(spark, rows, "_n", f"{base}/src", schema, start)
+    _feed_in_two_runs(spark, rows, F.col("_n"), f"{base}/src", schema, start)
     out_schema = paycal.prorate_hours(rows.drop("_n")).schema
     got = read_latest_epoch(spark, f"{base}/out", out_schema).drop("dept_name")
     want = paycal.prorate_hours(rows.drop("_n")).drop("dept_name")
@@ -51,7 +51,7 @@ def test_ledger_stream_equals_batch_statement(spark, small_dir, tmp_path):
     def start(stream):
         return SL.start_statement_stream(stream, index, t.stmt_layout, layout_rows, f"{base}/out", f"{base}/ck")
 
-    _feed_in_two_runs(spark, t.ledger_lines, "loaded_at", f"{base}/src", INPUT_SCHEMAS["ledger_lines"], start)
+    _feed_in_two_runs(spark, t.ledger_lines, F.unix_micros("loaded_at"), f"{base}/src", INPUT_SCHEMAS["ledger_lines"], start)
     got = SL.read_statements(spark, f"{base}/out")
     want = statements.income_statement(spark, small_dir)
     assert_same_rows(got.columns, got.collect(), want.columns, want.collect(), "ledger stream")
