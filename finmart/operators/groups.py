@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from finmart.config import DEFAULT_SETTINGS
 from finmart.operators.joins import small_side
+from finmart.session import shared_dir
 
 
 class GroupCycleError(ValueError):
@@ -82,13 +83,17 @@ def flatten_groups(edges: DataFrame, levels_per_round: int = 4) -> GroupIndex:
             break
         level = reached.where(F.col("depth") == depth)
 
+    # The member table is read by every report of a run: write it once to the shared folder. That
+    # cuts the unrolled joins out of every plan that uses it and survives the loss of an executor.
+    shared_dir(edges.sparkSession)
     members = (
         reached.join(parents, "node", "left_anti")
         .groupBy("group_id", "node")
         .agg(F.min("depth").cast("int").alias("depth"))
         .select("group_id", F.col("node").alias("dept_id"), "depth")
-        .cache()
+        .checkpoint(eager=True)
     )
+    reached.unpersist()
     n = members.count()
     groups = e.select(F.col("parent").alias("group_id")).distinct()
     return GroupIndex(groups=groups, members=members, n_members_rows=n, n_groups=int(stats["n_groups"]))

@@ -28,7 +28,10 @@ def _first_period_start(year: Column, settings: Settings) -> Column:
 def pay_calendar(years: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Numbered pay periods of every year in ``years`` (column ``year``).
 
-    Columns: pay_period (``YYYY-NN``), year, period_no, start_date, end_date, pay_date.
+    Columns: pay_period (``YYYY-NN``), year, period_no, start_date, end_date, pay_date and
+    is_primary, true when the period is paid in the label's year. The fortnight that ends a year's
+    numbering is also period 1 of the next year; only one of its two labels is primary, and date
+    lookups should use that one.
     """
     n = settings.pay_period_days
     y = years.select(F.col("year").cast("int").alias("year")).where(F.col("year").isNotNull()).distinct()
@@ -48,6 +51,7 @@ def pay_calendar(years: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
         start.alias("start_date"),
         F.date_add(start, n - 1).alias("end_date"),
         F.date_add(start, settings.pay_date_offset).alias("pay_date"),
+        (F.year(F.date_add(start, settings.pay_date_offset)) == F.col("year")).alias("is_primary"),
     )
 
 

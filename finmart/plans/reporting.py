@@ -61,6 +61,11 @@ def prorate_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return _ctx(spark, data_dir, settings).monthly_hours
 
 
+def pay_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Numbered pay periods of every year that occurs in a payroll label."""
+    return paycal.calendar_for_labels(_ctx(spark, data_dir, settings).t.pay_period_hours, settings)
+
+
 def unknown_pay_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Pay-period rows whose label is not in the pay calendar."""
     ctx = _ctx(spark, data_dir, settings)

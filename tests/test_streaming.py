@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from finmart.operators import groups as G
 from finmart.operators import paycal
@@ -34,7 +35,7 @@ def test_payroll_stream_equals_batch(spark, small_dir, tmp_path):
     def start(stream):
         return SP.start_monthly_hours(stream.drop("_n"), f"{base}/out", f"{base}/ck")
 
-    schema = INPUT_SCHEMAS["pay_period_hours"].add("_n", "long")
+    schema = T.StructType([*INPUT_SCHEMAS["pay_period_hours"].fields, T.StructField("_n", T.LongType())])
     _feed_in_two_runs(spark, rows, F.col("_n"), f"{base}/src", schema, start)
     out_schema = paycal.prorate_hours(rows.drop("_n")).schema
     got = read_latest_epoch(spark, f"{base}/out", out_schema).drop("dept_name")
