@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import dataclasses
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.config import DEFAULT_SETTINGS
 from finmart.operators.joins import small_side
-from finmart.session import shared_dir
 
 
 class GroupCycleError(ValueError):
@@ -43,11 +43,12 @@ class GroupIndex:
 def flatten_groups(edges: DataFrame, levels_per_round: int = 4) -> GroupIndex:
     """Transitive closure of the group edges.
 
-    Level ``k`` holds the (group, node) pairs joined by a path of exactly ``k`` edges; each level is
-    the previous one joined to the edges. Levels are unrolled lazily ``levels_per_round`` at a time
-    and checked with one aggregate, so a hierarchy of ordinary depth costs a single job. A group
-    that reaches itself lies on a cycle and fails the job; otherwise the levels end at the deepest
-    nesting. A member's depth is its shortest path.
+    Level ``k`` holds the (group, node) pairs joined by a path of ``k`` edges; each level is the
+    previous one joined to the edge table, which is small (size-checked) and broadcast, so a round
+    of ``levels_per_round`` levels runs without a shuffle. Each round ends with one aggregate that
+    keeps every pair once at its shortest depth and checks for cycles and for pairs at the last
+    level; an ordinary hierarchy takes one round. A group that reaches itself lies on a cycle and
+    fails the job.
     """
     e = (
         edges.select("parent", "child")
@@ -57,21 +58,25 @@ def flatten_groups(edges: DataFrame, levels_per_round: int = 4) -> GroupIndex:
     e = small_side(e)
     parents = e.select(F.col("parent").alias("node")).distinct()
 
-    level = e.select(F.col("parent").alias("group_id"), F.col("child").alias("node"), F.lit(1).alias("depth"))
-    reached = level
+    frontier = e.select(F.col("parent").alias("group_id"), F.col("child").alias("node"), F.lit(1).alias("depth"))
+    reached = None
     depth = 1
     while True:
+        level = frontier
+        round_rows = frontier
         for _ in range(levels_per_round - 1):
             depth += 1
             level = (
                 level.alias("l")
                 .join(e.alias("e"), F.col("l.node") == F.col("e.parent"))
-                .select(F.col("l.group_id").alias("group_id"), F.col("e.child").alias("node"))
-                .distinct()
-                .withColumn("depth", F.lit(depth))
+                .select(F.col("l.group_id").alias("group_id"), F.col("e.child").alias("node"), F.lit(depth).alias("depth"))
             )
-            reached = reached.unionByName(level)
-        reached = reached.cache()
+            round_rows = round_rows.unionByName(level)
+        if reached is not None:
+            round_rows = round_rows.unionByName(reached)
+        reached = (
+            round_rows.groupBy("group_id", "node").agg(F.min("depth").alias("depth")).persist(StorageLevel.MEMORY_AND_DISK)
+        )
         stats = reached.agg(
             F.min(F.when(F.col("group_id") == F.col("node"), F.col("group_id"))).alias("on_cycle"),
             F.count_if(F.col("depth") == depth).alias("n_last"),
@@ -81,19 +86,13 @@ def flatten_groups(edges: DataFrame, levels_per_round: int = 4) -> GroupIndex:
             raise GroupCycleError(f"report groups contain a cycle through group {stats['on_cycle']!r}")
         if stats["n_last"] == 0:
             break
-        level = reached.where(F.col("depth") == depth)
+        frontier = reached.where(F.col("depth") == depth)
 
-    # The member table is read by every report of a run: write it once to the shared folder. That
-    # cuts the unrolled joins out of every plan that uses it and survives the loss of an executor.
-    shared_dir(edges.sparkSession)
     members = (
         reached.join(parents, "node", "left_anti")
-        .groupBy("group_id", "node")
-        .agg(F.min("depth").cast("int").alias("depth"))
-        .select("group_id", F.col("node").alias("dept_id"), "depth")
-        .checkpoint(eager=True)
+        .select("group_id", F.col("node").alias("dept_id"), F.col("depth").cast("int").alias("depth"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    reached.unpersist()
     n = members.count()
     groups = e.select(F.col("parent").alias("group_id")).distinct()
     return GroupIndex(groups=groups, members=members, n_members_rows=n, n_groups=int(stats["n_groups"]))

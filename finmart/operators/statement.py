@@ -79,6 +79,18 @@ def _amount_sums(sign: Column | None = None) -> list[Column]:
     return [F.sum(F.col(a) * sign).alias(a) for a in AMOUNTS]
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept (memory, then disk), for plans that read it several times.
+
+    It is filled by one counting pass before it is used: adaptive execution runs independent
+    stages at the same time, and each would otherwise compute the not-yet-kept partitions itself.
+    Blocks lost with an executor are recomputed from lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def to_cents(c: Column | str) -> Column:
     """A 2-decimal amount as exact integer cents."""
     col = F.col(c) if isinstance(c, str) else c
@@ -109,9 +121,9 @@ def group_cells(ledger: DataFrame, index: GroupIndex) -> DataFrame:
     cells = fan_out(per_dept, index).groupBy("group_id", "month", "ledger_acct", "category").agg(*_amount_sums())
     # Every later step of a statement works within one (group, month) block; partitioning the
     # aggregated cells on that key once lets the line sums, ranks, totals and line numbers run
-    # without further shuffles. The cells feed both the lines and the block list; column pruning
-    # makes those two reads differ, so they are kept rather than rebuilt from the ledger twice.
-    return cells.repartition("group_id", "month").persist(StorageLevel.MEMORY_AND_DISK)
+    # without further shuffles. The cells feed several branches of the plan (lines, block list,
+    # the KPI-month statements), so they are computed once and kept, partitioning included.
+    return materialise(cells.repartition("group_id", "month"))
 
 
 def statement_lines(cells: DataFrame, layout: DataFrame) -> DataFrame:
@@ -262,7 +274,7 @@ def income_statement(cells: DataFrame, layout: DataFrame, layout_rows: list[Layo
     lines are ``line`` rows when ledger rows match; totals are ``total`` rows. ``line_no`` numbers
     the rows of a block in layout order, a wildcard's lines following its header by category.
     """
-    lines = statement_lines(cells, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    lines = materialise(statement_lines(cells, layout))
     blocks = statement_blocks(cells)
     headers = [
         {"pos": r.pos, "kind": "header", "hier": r.hier, "label": r.label}
@@ -333,8 +345,8 @@ def statement_subtotals(statement: DataFrame) -> DataFrame:
     the rollup is one explode and one aggregation rather than a comparison of all row pairs.
     """
     # The statement is read three times below (ancestors, leaves, result); keep it rather than
-    # building it three times. It spills to disk when it does not fit in memory.
-    statement = statement.persist(StorageLevel.MEMORY_AND_DISK)
+    # building it three times.
+    statement = materialise(statement)
     parts = F.split(F.col("hier"), r"\|", -1)
     ancestors = F.when(
         F.size(parts) > 1,
