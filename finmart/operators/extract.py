@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finmart.config import DEFAULT_SETTINGS, Settings
-from finmart.functions.a1 import col_index
+from finmart.functions.a1 import cell_ref, col_index, row_list
 from finmart.operators import grid as GR
 from finmart.operators.dimensions import attach_dept_names, name_status, resolve_names
 from finmart.operators.paycal import with_period_start
@@ -22,8 +22,9 @@ SHEET = GR.SHEET
 BLANK = "(Blank)"
 
 
-def _at(rel: int, value: str = "num", rel_col: str = "rel") -> Column:
-    return F.max(F.when(F.col(rel_col) == rel, F.col(value)))
+def _at(rel: int, value: str = "num") -> Column:
+    """The ``value`` of the cell at position ``rel`` inside its block, per grouped row."""
+    return F.max(F.when(F.col("rel") == rel, F.col(value)))
 
 
 # Workload sheets (volume and UOS year blocks).
@@ -31,8 +32,8 @@ def _at(rel: int, value: str = "num", rel_col: str = "rel") -> Column:
 
 def column_blocks(cells: DataFrame, rows: str = "1:70") -> DataFrame:
     """Per occupied column of the band: its block (table_no) and the block's first column."""
-    band = cells.where(GR.in_ranges(F.col("row"), GR.row_list(rows)))
-    cols = GR._islands(band.select(*SHEET, "col").distinct(), "col")
+    band = cells.where(GR.in_ranges(F.col("row"), row_list(rows)))
+    cols = GR.islands(band.select(*SHEET, "col").distinct(), "col")
     first = cols.groupBy(*SHEET, "table_no").agg(F.min("col").alias("first_col"), F.max("col").alias("last_col"))
     return cols.join(first, [*SHEET, "table_no"])
 
@@ -120,7 +121,7 @@ def budget_rows(data_cells: DataFrame, columns: str = "A:J", start_row: int = 7)
 def goal_rows(goal_cells: DataFrame, anchor: str = "A2") -> DataFrame:
     """``ID`` and ``GOAL`` columns of the goal table, located by header text."""
     bounds = GR.grid_table_at(goal_cells, anchor, has_header=True)
-    a = int(GR.cell_ref(anchor)[0])
+    a = int(cell_ref(anchor)[0])
     inside = GR.table_cells(goal_cells, bounds)
     head = inside.where(F.col("row") == a).select("path", "sheet", "col", F.col("text").alias("header"))
     body = inside.where(F.col("row") > a).join(head, ["path", "sheet", "col"])
@@ -170,12 +171,12 @@ def extract_budget(cells: DataFrame) -> DataFrame:
 def extract_contracted(cells: DataFrame, cutoff_cell: str = "G1", anchor: str = "A4") -> DataFrame:
     """One row per department row and year of the contracted-hours sheet, with the cut-off date."""
     prod = cells.where(F.col("sheet") == "ProdHrs")
-    cr, cc = GR.cell_ref(cutoff_cell)
+    cr, cc = cell_ref(cutoff_cell)
     cutoff = prod.where((F.col("row") == cr) & (F.col("col") == cc)).select(
         "path", F.to_date("ts").alias("cutoff_date")
     )
     bounds = GR.grid_table_at(prod, anchor, has_header=True)
-    a = int(GR.cell_ref(anchor)[0])
+    a = int(cell_ref(anchor)[0])
     inside = GR.table_cells(prod, bounds).withColumn("run", F.floor((F.col("col") - 3) / 3).cast("int"))
     runs = (
         inside.where((F.col("row") == a) & (F.col("col") >= 3) & (((F.col("col") - 3) % 3) == 0))

@@ -2,8 +2,8 @@
 
 A sheet is a ``(path, sheet)`` pair, and the cell table holds one row per non-empty cell with
 1-based ``row`` and ``col``. An empty cell has no row, so "next empty row" questions are answered
-with the sheet's extent (its largest occupied row and column) and anti-joins against occupied
-positions. Every operator works on all sheets at once: sheets are a grouping key, never a loop.
+from the sheet's extent (its largest occupied row and column) and the run of occupied positions
+that starts at the offset. Every operator works on all sheets at once: sheets are a grouping key, never a loop.
 Windows are partitioned by sheet and run over the distinct occupied columns or rows of one sheet,
 which the spreadsheet format bounds (16,384 columns and 1,048,576 rows).
 """
@@ -111,7 +111,7 @@ def grid_next_col(cells: DataFrame, rows: str, start_col: int = 1) -> DataFrame:
     )
 
 
-def _islands(positions: DataFrame, axis: str) -> DataFrame:
+def islands(positions: DataFrame, axis: str) -> DataFrame:
     """Number the runs of consecutive positions of each sheet: (path, sheet, axis, table_no)."""
     by_pos = Window.partitionBy(*SHEET).orderBy(axis)
     p = positions.withColumn("_run", F.col(axis) - F.row_number().over(by_pos))
@@ -121,7 +121,7 @@ def _islands(positions: DataFrame, axis: str) -> DataFrame:
 def grid_split_columns(cells: DataFrame, rows: str = "1:70", limit: int = 0) -> DataFrame:
     """Side-by-side tables: runs of columns occupied within the row band, numbered from the left."""
     band = cells.where(in_ranges(F.col("row"), row_list(rows)))
-    cols = _islands(band.select(*SHEET, "col").distinct(), "col")
+    cols = islands(band.select(*SHEET, "col").distinct(), "col")
     if limit > 0:
         cols = cols.where(F.col("table_no") <= limit)
     t = band.join(cols, [*SHEET, "col"])
@@ -137,7 +137,7 @@ def grid_split_columns(cells: DataFrame, rows: str = "1:70", limit: int = 0) ->
 def grid_split_rows(cells: DataFrame, columns: str = "A:J", start_row: int = 1, limit: int = 0) -> DataFrame:
     """Stacked tables: runs of rows occupied within the column band, numbered from the top."""
     band = cells.where(in_ranges(F.col("col"), column_list(columns)) & (F.col("row") >= start_row))
-    rows_ = _islands(band.select(*SHEET, "row").distinct(), "row")
+    rows_ = islands(band.select(*SHEET, "row").distinct(), "row")
     if limit > 0:
         rows_ = rows_.where(F.col("table_no") <= limit)
     t = band.join(rows_, [*SHEET, "row"])

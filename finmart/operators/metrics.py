@@ -18,9 +18,6 @@ from finmart.functions.dates import fte_year_hours, month_label, year_fraction
 from finmart.operators.groups import GroupIndex, fan_out
 from finmart.schemas import HOUR_MEASURES
 
-WORKLOAD_KINDS = ("volume", "uos")
-
-
 def _unit_pick(*order: str) -> Column:
     """The ``unit`` of the smallest (order..., unit) among rows whose unit is set; NULL if none."""
     key = F.struct(*[F.col(c) for c in order], F.col("unit"))

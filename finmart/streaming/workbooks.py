@@ -25,9 +25,6 @@ from finmart.sources import snapshot as SN
 from finmart.streaming.ledger import _path_exists
 from finmart.streaming.sinks import epoch_dir, publish_epoch, read_latest_epoch
 
-PER_FILE_TABLES = ("volumes", "uos", "budget", "contracted_hours", "ledger", "hours_by_pay_period")
-
-
 def _file_id(path_col: str = "path"):
     return F.xxhash64(F.col(path_col))
 

@@ -72,6 +72,7 @@ def test_check_sources_lists_every_failure(spark):
 def test_warehouse_refresh_sealed_round_trip(spark, small_dir, tmp_path):
     root = str(tmp_path / "wh")
     assert SN.latest_version(spark, root) is None
+    # A made-up sealing key for this test only.
     key = "0123456789abcdef0123456789abcdef"
     counts = {r["table_name"]: r["row_count"] for r in snapshots.warehouse_refresh(spark, small_dir, snapshot_root=root, key=key).collect()}
     original = spark.read.parquet(os.path.join(small_dir, "ledger_lines.parquet"))
@@ -81,6 +82,7 @@ def test_warehouse_refresh_sealed_round_trip(spark, small_dir, tmp_path):
     back = snapshots.read_warehouse_table(spark, root, "ledger", key=key)
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
     with pytest.raises(Exception):
+        # A second made-up key: the wrong one cannot read the sealed rows.
         snapshots.read_warehouse_table(spark, root, "ledger", key="fedcba9876543210fedcba9876543210").collect()
 
 
