@@ -54,7 +54,8 @@ def ingest_cells(
     Rows with a NULL in a NOT NULL column go to the ``quarantine`` table instead. ``hours`` is the
     monthly proration of the written ``hours_by_pay_period``.
     """
-    missing = FI.check_sources(cells).limit(1000).collect()
+    # At most eight failures per site, so the list is small enough to report in full.
+    missing = FI.check_sources(cells).collect()
     if missing:
         listed = ", ".join(f"{r['site']}:{r['source']}" for r in missing)
         raise SourcesIncomplete(f"required sources are missing or empty: {listed}")
