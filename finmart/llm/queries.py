@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import language, quality, tokens, toxicity
+from finmart.llm import language, quality, tokens, toxicity, warc
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -50,3 +50,9 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = held_out(4, 2)
     model = language.train(docs.where(~fold))
     return language.identify(docs.select("doc_id", fold.alias("held_out"), "text"), model)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to a web archive and read back, with its payload's digest and the page it repeats."""
+    found = warc.archive_pages(read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -1,0 +1,18 @@
+"""Intermediate tables that later steps read more than once, written where every executor can reach them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from finmart.session import fresh_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a new folder of the cluster's shared store and read it from there.
+
+    It is computed once, its lineage ends, lost executors cost nothing of it, and Spark knows its real size
+    when it plans the joins that follow.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
