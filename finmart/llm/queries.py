@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import language, quality, tokens, toxicity, warc
+from finmart.llm import exact, language, mixing, phrases, quality, tokens, toxicity, warc
+from finmart.llm.store import stored
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -56,3 +57,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to a web archive and read back, with its payload's digest and the page it repeats."""
     found = warc.archive_pages(read(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of all with the same text."""
+    return exact.exact_duplicates(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of 1.5 times the corpus takes, with sources at their target weights."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
+    mixed = mixing.mix(stored(docs, "document-sizes"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words of every document lie in a passage of ten words that a benchmark item has too."""
+    found = phrases.find_passages(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
+    items = F.sha2(F.concat_ws(",", "items").cast("binary"), 256)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
