@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import exact, language, mixing, phrases, quality, tokens, toxicity, warc
+from finmart.llm import exact, jaccard, language, lines, mixing, phrases, quality, tokens, toxicity, warc
 from finmart.llm.store import stored
 
 
@@ -76,3 +76,13 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = phrases.find_passages(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "benchmark"))
     items = F.sha2(F.concat_ws(",", "items").cast("binary"), 256)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group that it belongs to by links of 85 percent common four-word shingles."""
+    return jaccard.similar_documents(read(spark, data_dir, "documents").select("doc_id", "text"), words=4, percent=85)
+
+
+def unshared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of lines that an earlier document has."""
+    return lines.drop_shared_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
