@@ -17,7 +17,8 @@ from finmart.llm.blocks import mix, span_hashes, text_blocks, word_spans
 from finmart.llm.components import components
 from finmart.llm.store import stored
 
-FRAME_SHINGLES = 2_000_000
+FRAME_SHINGLES = 500_000
+SIEVE_SLOTS = 1 << 21
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, 600, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -195,20 +196,20 @@ def search(nodes: list[int], sets: list[np.ndarray], percent: int, asked: list[b
     return links
 
 
-def _searched(rows: DataFrame, percent: int) -> DataFrame:
-    """Search every frame of ``frame, node, asked, shingles`` rows on its own."""
+def _searched(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """Search every frame of ``frame, node, asked, text`` rows on its own."""
 
     def found(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("asked").drop_duplicates("node", keep="last")
-        sets = [np.asarray(s, np.int64).view(np.uint64) for s in part["shingles"]]
+        sets = [s for _, s in shingle_sets(pa.array(part["text"], pa.large_string()), words)]
         asked = None if part["asked"].all() else part["asked"].tolist()
         return pd.DataFrame(search(part["node"].tolist(), sets, percent, asked), columns=["a", "b"], dtype="int64")
 
     return rows.groupBy("frame").applyInPandas(found, "a long, b long")
 
 
-def _links(members: DataFrame, percent: int, frame_shingles: int) -> DataFrame:
-    """Links within groups of ``grp, node, n, shingles`` rows.
+def _links(members: DataFrame, words: int, percent: int, frame_shingles: int) -> DataFrame:
+    """Links within groups of ``grp, node, n, text`` rows.
 
     Small groups share a frame. A group too large for one is cut into blocks, and each block is searched with
     the first. Then every set outside the group's largest component is held against all blocks.
@@ -219,8 +220,8 @@ def _links(members: DataFrame, percent: int, frame_shingles: int) -> DataFrame:
     groups = stored(groups, "groups")
     small = groups.where("blocks <= 1").agg(F.sum("total")).first()[0] or 0
     frames = F.pmod(F.xxhash64("grp"), F.lit(2 * small // frame_shingles + 1))
-    whole = members.join(groups.where("blocks <= 1").select("grp"), "grp").select(frames.alias("frame"), "node", F.lit(True).alias("asked"), "shingles")
-    links = _searched(whole, percent)
+    whole = members.join(groups.where("blocks <= 1").select("grp"), "grp").select(frames.alias("frame"), "node", F.lit(True).alias("asked"), "text")
+    links = _searched(whole, words, percent)
     large = groups.where("blocks > 1")
     if large.isEmpty():
         return links
@@ -228,7 +229,7 @@ def _links(members: DataFrame, percent: int, frame_shingles: int) -> DataFrame:
     everywhere, at_home = F.sequence(F.lit(0), F.col("blocks") - 1), F.array("block")
     frame = F.xxhash64("grp", "to")
     first = cut.withColumn("to", F.explode(F.when(F.col("block") == 0, everywhere).otherwise(at_home)))
-    near = stored(_searched(first.select(frame.alias("frame"), "node", F.lit(True).alias("asked"), "shingles"), percent), "near-links")
+    near = stored(_searched(first.select(frame.alias("frame"), "node", F.lit(True).alias("asked"), "text"), words, percent), "near-links")
     joined = cut.select("grp", "node").join(components(near), "node", "left").withColumn("root", F.coalesce("root", "node"))
     most = joined.groupBy("grp", "root").count().groupBy("grp").agg(F.max_by("root", F.struct("count", "root")).alias("most"))
     rest = stored(joined.join(most, "grp").where("root <> most").select("node", F.lit(True).alias("asked")), "outside-largest")
@@ -236,7 +237,25 @@ def _links(members: DataFrame, percent: int, frame_shingles: int) -> DataFrame:
         return links.unionByName(near)
     second = cut.join(rest, "node", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
     second = second.withColumn("to", F.explode(F.when(F.col("asked"), everywhere).otherwise(at_home)))
-    return links.unionByName(near).unionByName(_searched(second.select(frame.alias("frame"), "node", "asked", "shingles"), percent))
+    return links.unionByName(near).unionByName(_searched(second.select(frame.alias("frame"), "node", "asked", "text"), words, percent))
+
+
+def _sifted(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Most ``row, text`` rows that aren't among the chosen rows drop out, so that a join moves few other texts.
+
+    The sieve has a fixed number of slots, whatever the size of the tables. It lets every chosen row through.
+    """
+    slots = chosen.select(F.pmod("row", F.lit(SIEVE_SLOTS)).cast("int").alias("slot")).distinct().toArrow()["slot"].to_numpy()
+    sieve = np.zeros(SIEVE_SLOTS, bool)
+    sieve[slots] = True
+    packed = rows.sparkSession.sparkContext.broadcast(np.packbits(sieve))
+
+    def sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_slots = np.unpackbits(packed.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(open_slots[batch.column(0).to_numpy() % SIEVE_SLOTS]))
+
+    return rows.mapInArrow(sifted, rows.schema)
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80, frame_shingles: int = FRAME_SHINGLES) -> DataFrame:
@@ -260,17 +279,10 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ties = _signed(rows, words, percent).repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_ties, "a long, b long")
     near = components(ties)
     near = stored(near.unionByName(near.select(F.col("root").alias("node"), "root").distinct()), "candidate-groups")
-    chosen = sizes.groupBy("node").agg(F.min("row").alias("row")).join(near, "node").select("row", "node", F.col("root").alias("grp"))
-
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                sets = [s.view(np.int64) for _, s in shingle_sets(part.column(2), words)]
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))], names=["grp", "node", "n", "shingles"])
-
-    members = rows.join(stored(chosen, "candidates"), "row").select("grp", "node", "text").mapInArrow(gathered, "grp long, node long, n long, shingles array<long>")
-    roots = components(_links(stored(members, "candidate-sets"), percent, frame_shingles))
+    chosen = sizes.groupBy("node").agg(F.min("row").alias("row"), F.max("n").alias("n")).join(near, "node").select("row", "node", "n", F.col("root").alias("grp"))
+    chosen = stored(chosen, "candidates")
+    members = _sifted(rows.select("row", "text"), chosen).join(chosen, "row").select("grp", "node", "n", "text")
+    roots = components(_links(stored(members, "candidate-texts"), words, percent, frame_shingles))
     least = sizes.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("least")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = stored(least, "set-roots")
     names = least.select("node", "root").join(least.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
