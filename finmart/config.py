@@ -53,9 +53,6 @@ class Settings:
     reimbursement_per_unit: float = 370.0
     reimbursement_share: float = 0.507
 
-    # Dimension tables at or under this many rows are broadcast to joins; larger ones shuffle.
-    broadcast_row_limit: int = 2_000_000
-
     @property
     def as_of_month(self) -> dt.date:
         return self.as_of.replace(day=1)

@@ -28,8 +28,8 @@ def split_month_key(key: Column | str) -> Column:
     """``YYYY-MM`` text to ``struct(year, month_num)``; a malformed part gives NULL."""
     parts = F.split(_c(key), "-")
     return F.struct(
-        parts.getItem(0).try_cast("int").alias("year"),
-        parts.getItem(1).try_cast("int").alias("month_num"),
+        F.get(parts, 0).try_cast("int").alias("year"),
+        F.get(parts, 1).try_cast("int").alias("month_num"),
     )
 
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finmart.operators.joins import small_side
 
 
 def alias_index(aliases: DataFrame) -> DataFrame:
@@ -29,16 +28,14 @@ def alias_conflicts(aliases: DataFrame) -> DataFrame:
 
 def resolve_names(names: DataFrame, aliases: DataFrame, name_col: str = "name") -> DataFrame:
     """Rows of ``names`` whose name resolves, with ``dept_id`` added; other rows are dropped."""
-    idx = small_side(
-        alias_index(aliases).where(F.col("n_ids") == 1).select("alias_key", F.col("dept_ids")[0].alias("dept_id"))
-    )
+    idx = alias_index(aliases).where(F.col("n_ids") == 1).select("alias_key", F.col("dept_ids")[0].alias("dept_id"))
     keyed = names.withColumn("_key", F.lower(F.col(name_col)))
     return keyed.join(idx, keyed["_key"] == idx["alias_key"]).drop("_key", "alias_key")
 
 
 def name_status(names: DataFrame, aliases: DataFrame, name_col: str = "name") -> DataFrame:
     """Rows of ``names`` with ``resolved_id`` and ``reason`` (NULL, ``unknown`` or ``ambiguous``)."""
-    idx = small_side(alias_index(aliases).select("alias_key", "n_ids", "dept_ids"))
+    idx = alias_index(aliases).select("alias_key", "n_ids", "dept_ids")
     keyed = names.withColumn("_key", F.lower(F.col(name_col)))
     j = keyed.join(idx, keyed["_key"] == idx["alias_key"], "left")
     reason = (
@@ -56,7 +53,7 @@ def canonical_names(dept_ids: DataFrame, departments: DataFrame) -> DataFrame:
     """Canonical and display name of each distinct id in ``dept_ids``."""
     ids = dept_ids.select("dept_id").where(F.col("dept_id").isNotNull()).distinct()
     names = departments.select("dept_id", "dept_name").dropDuplicates(["dept_id"])
-    out = ids.join(small_side(names), "dept_id", "left")
+    out = ids.join(names, "dept_id", "left")
     return out.select(
         "dept_id",
         "dept_name",
@@ -66,7 +63,7 @@ def canonical_names(dept_ids: DataFrame, departments: DataFrame) -> DataFrame:
 
 def attach_dept_names(rows: DataFrame, departments: DataFrame) -> DataFrame:
     """Set ``dept_name`` from the department table for each row's ``dept_id``."""
-    names = small_side(departments.select("dept_id", F.col("dept_name").alias("_canon")).dropDuplicates(["dept_id"]))
+    names = departments.select("dept_id", F.col("dept_name").alias("_canon")).dropDuplicates(["dept_id"])
     out = rows.join(names, "dept_id", "left")
     cols = [F.col("_canon").alias("dept_name") if c == "dept_name" else F.col(c) for c in rows.columns]
     return out.select(*cols)

@@ -224,28 +224,29 @@ def ledger_candidates(cells: DataFrame) -> DataFrame:
     job with its path in the message.
     """
     files = cells.select("path").distinct()
-    head = GR.grid_find(cells, "Ledger Account", "A1").select("path", F.col("row").alias("h"))
+    head = GR.grid_find(cells, "Ledger Account", "A1").select("path", "sheet", F.col("row").alias("h"))
     month_cells = cells.where(F.col("col") == col_index("E")).select(
-        "path", (F.col("row") + 1).alias("h"), F.col("text").alias("month_text")
+        "path", "sheet", (F.col("row") + 1).alias("h"), F.col("text").alias("month_text")
     )
-    info = files.join(head, "path", "left").join(month_cells, ["path", "h"], "left")
+    info = files.join(head, "path", "left").join(month_cells, ["path", "sheet", "h"], "left")
     mm = F.regexp_extract("month_text", MONTH_TEXT, 1).try_cast("int")
     yyyy = F.regexp_extract("month_text", MONTH_TEXT, 2).try_cast("int")
     month = F.when(mm.between(1, 12) & yyyy.isNotNull(), F.make_date(yyyy, mm, F.lit(1)))
     info = info.select(
         "path",
         F.coalesce(
-            F.col("h"), F.raise_error(F.concat(F.lit("ledger file without a 'Ledger Account' header: "), F.col("path")))
-        ).alias("h"),
+            F.col("sheet"), F.raise_error(F.concat(F.lit("ledger file without a 'Ledger Account' header: "), F.col("path")))
+        ).alias("sheet"),
+        "h",
         F.coalesce(month, F.raise_error(F.concat(F.lit("ledger file without a readable month: "), F.col("path")))).alias(
             "month"
         ),
     )
     wanted = [col_index(k) for k in (*LEDGER_COLUMNS, *LEDGER_AMOUNTS)]
-    body = cells.where(F.col("col").isin(wanted)).join(info, "path").where(F.col("row") > F.col("h"))
+    body = cells.where(F.col("col").isin(wanted)).join(info, ["path", "sheet"]).where(F.col("row") > F.col("h"))
     agg = [F.max(F.when(F.col("col") == col_index(k), F.col("text"))).alias(v) for k, v in LEDGER_COLUMNS.items()]
     agg += [F.max(F.when(F.col("col") == col_index(k), F.col("num"))).alias(v) for k, v in LEDGER_AMOUNTS.items()]
-    return body.groupBy("path", "row", "month").agg(*agg)
+    return body.groupBy("path", "sheet", "row", "month").agg(*agg)
 
 
 def extract_ledger(cells: DataFrame, aliases: DataFrame, departments: DataFrame) -> DataFrame:

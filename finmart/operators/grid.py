@@ -234,12 +234,11 @@ def grid_marker_blocks(
     following = w.rowsBetween(1, Window.unboundedFollowing)
     marks = marks.withColumn("next_end", F.min(F.when(F.col("is_start") == 0, F.col("row"))).over(following))
     s = marks.where(F.col("is_start") == 1)
-    ws = Window.partitionBy(*SHEET).orderBy("row")
-    s = s.withColumn("prev_next_end", F.lag("next_end").over(ws)).withColumn("prev_row", F.lag("row").over(ws))
-    is_block = F.col("prev_row").isNull() | (
-        F.col("prev_next_end").isNotNull() & (F.col("prev_next_end") < F.col("row"))
-    )
-    blocks = s.where(is_block).select(*SHEET, F.col("row").alias("start_row"), F.col("next_end").alias("end_row"))
+    # A block runs from the first start below the last block's end to the next end, so starts with the same
+    # next end belong to one block, and a start on the row where a block ends opens none.
+    closing = s.where("next_end IS NOT NULL").select(*SHEET, F.col("next_end").alias("row")).distinct()
+    s = s.join(closing, [*SHEET, "row"], "left_anti")
+    blocks = s.groupBy(*SHEET, F.col("next_end").alias("end_row")).agg(F.min("row").alias("start_row"))
     blocks = blocks.withColumn("block_no", F.row_number().over(Window.partitionBy(*SHEET).orderBy("start_row")))
     first = F.col("start_row") + head_rows
     last = F.col("end_row") - tail_rows

@@ -9,12 +9,10 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finmart.config import DEFAULT_SETTINGS
-from finmart.operators.joins import small_side
+from finmart.session import stored
 
 
 class GroupCycleError(ValueError):
@@ -25,26 +23,18 @@ class GroupCycleError(ValueError):
 class GroupIndex:
     groups: DataFrame  # group_id: every group, members or not
     members: DataFrame  # group_id, dept_id, depth: one row per group and member department
-    n_members_rows: int
     n_groups: int = 0
-    broadcast_limit: int = DEFAULT_SETTINGS.broadcast_row_limit
 
-    @property
-    def small_groups(self) -> bool:
-        """Whether a table with one row per group is small enough to broadcast."""
-        return self.n_groups <= self.broadcast_limit
-
-    def member_pairs(self, limit: int = DEFAULT_SETTINGS.broadcast_row_limit) -> DataFrame:
-        """``(group_id, dept_id)``, broadcast when the counted member rows are at most ``limit``."""
-        pairs = self.members.select("group_id", "dept_id")
-        return F.broadcast(pairs) if self.n_members_rows <= limit else pairs
+    def member_pairs(self) -> DataFrame:
+        """``(group_id, dept_id)``. Spark chooses how to join them from their size."""
+        return self.members.select("group_id", "dept_id")
 
 
 def flatten_groups(edges: DataFrame, levels_per_round: int = 4) -> GroupIndex:
     """Transitive closure of the group edges.
 
     Level ``k`` holds the (group, node) pairs joined by a path of ``k`` edges; each level is the
-    previous one joined to the edge table, which is small (size-checked) and broadcast, so a round
+    previous one joined to the edge table, so where that is small enough for Spark to broadcast, a round
     of ``levels_per_round`` levels runs without a shuffle. Each round ends with one aggregate that
     keeps every pair once at its shortest depth and checks for cycles and for pairs at the last
     level; an ordinary hierarchy takes one round. A group that reaches itself lies on a cycle and
@@ -55,7 +45,6 @@ def flatten_groups(edges: DataFrame, levels_per_round: int = 4) -> GroupIndex:
         .where(F.col("parent").isNotNull() & F.col("child").isNotNull())
         .distinct()
     )
-    e = small_side(e)
     parents = e.select(F.col("parent").alias("node")).distinct()
 
     frontier = e.select(F.col("parent").alias("group_id"), F.col("child").alias("node"), F.lit(1).alias("depth"))
@@ -74,9 +63,8 @@ def flatten_groups(edges: DataFrame, levels_per_round: int = 4) -> GroupIndex:
             round_rows = round_rows.unionByName(level)
         if reached is not None:
             round_rows = round_rows.unionByName(reached)
-        reached = (
-            round_rows.groupBy("group_id", "node").agg(F.min("depth").alias("depth")).persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        # Written, not cached: a cached table would outlive a change of the edges.
+        reached = stored(round_rows.groupBy("group_id", "node").agg(F.min("depth").alias("depth")), "group-closure")
         stats = reached.agg(
             F.min(F.when(F.col("group_id") == F.col("node"), F.col("group_id"))).alias("on_cycle"),
             F.count_if(F.col("depth") == depth).alias("n_last"),
@@ -88,14 +76,10 @@ def flatten_groups(edges: DataFrame, levels_per_round: int = 4) -> GroupIndex:
             break
         frontier = reached.where(F.col("depth") == depth)
 
-    members = (
-        reached.join(parents, "node", "left_anti")
-        .select("group_id", F.col("node").alias("dept_id"), F.col("depth").cast("int").alias("depth"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    n = members.count()
+    members = reached.join(parents, "node", "left_anti")
+    members = stored(members.select("group_id", F.col("node").alias("dept_id"), F.col("depth").cast("int").alias("depth")), "group-members")
     groups = e.select(F.col("parent").alias("group_id")).distinct()
-    return GroupIndex(groups=groups, members=members, n_members_rows=n, n_groups=int(stats["n_groups"]))
+    return GroupIndex(groups=groups, members=members, n_groups=int(stats["n_groups"]))
 
 
 def fan_out(facts: DataFrame, index: GroupIndex) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from finmart.config import DEFAULT_SETTINGS, Settings
 from finmart.functions.finance import format_finance
-from finmart.operators.joins import small_side
 
 
 def _d(c: str) -> Column:
@@ -23,21 +22,17 @@ def _trunc_long(x: Column) -> Column:
     return x.cast("long")
 
 
-def _per_group(kpi: DataFrame, small: bool | None) -> DataFrame:
-    """Groups with a KPI month; broadcast when the number of groups is known to be small."""
-    k = kpi.where(F.col("kpi_month").isNotNull()).select("group_id", "kpi_month")
-    if small is None:
-        return small_side(k)
-    return F.broadcast(k) if small else k
+def _per_group(kpi: DataFrame) -> DataFrame:
+    """Groups with a KPI month."""
+    return kpi.where(F.col("kpi_month").isNotNull()).select("group_id", "kpi_month")
 
 
-def kpi_denominator(group_workload: DataFrame, kpi: DataFrame, small_groups: bool | None = None) -> DataFrame:
+def kpi_denominator(group_workload: DataFrame, kpi: DataFrame) -> DataFrame:
     """Year-to-date workload at the KPI month: UOS when the group has any UOS row, else volume.
 
     ``group_workload`` holds (group_id, kind, month, volume) sums; one row per group with a KPI month.
-    ``small_groups`` says whether the per-group table may be broadcast (checked here when unknown).
     """
-    k = _per_group(kpi, small_groups)
+    k = _per_group(kpi)
     has = group_workload.groupBy("group_id").agg((F.count_if(F.col("kind") == "uos") > 0).alias("has_uos"))
     j = group_workload.join(k, "group_id").join(has, "group_id")
     in_ytd = F.col("month").between(F.trunc("kpi_month", "year"), F.col("kpi_month"))
@@ -52,9 +47,9 @@ def kpi_denominator(group_workload: DataFrame, kpi: DataFrame, small_groups: boo
     )
 
 
-def ytd_hours_at_kpi(group_hours: DataFrame, kpi: DataFrame, small_groups: bool | None = None) -> DataFrame:
+def ytd_hours_at_kpi(group_hours: DataFrame, kpi: DataFrame) -> DataFrame:
     """Employee productive and total hours from January of the KPI year through the KPI month."""
-    k = _per_group(kpi, small_groups)
+    k = _per_group(kpi)
     j = group_hours.join(k, "group_id").where(F.col("month").between(F.trunc("kpi_month", "year"), F.col("kpi_month")))
     sums = j.groupBy("group_id").agg(F.sum("prod_hrs").alias("emp_prod"), F.sum("total_hrs").alias("emp_total"))
     return k.join(sums, "group_id", "left").select(

@@ -19,15 +19,14 @@ from __future__ import annotations
 
 import dataclasses
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.functions.finance import ledger_category
 from finmart.operators.groups import GroupIndex, fan_out
 from finmart.schemas import AMOUNTS, MONEY_SUM
+from finmart.session import shared_dir
 
-LAYOUT_ROW_LIMIT = 10_000
 SEP = "|"
 
 
@@ -46,11 +45,9 @@ class LayoutRow:
 def read_layout(layout: DataFrame) -> list[LayoutRow]:
     """The statement layout as configuration, ordered by position.
 
-    The layout does not grow with the data; it is checked to stay under ``LAYOUT_ROW_LIMIT`` rows.
+    The layout is written by hand and does not grow with the data.
     """
-    rows = layout.limit(LAYOUT_ROW_LIMIT + 1).collect()
-    if len(rows) > LAYOUT_ROW_LIMIT:
-        raise ValueError(f"statement layout has more than {LAYOUT_ROW_LIMIT} rows")
+    rows = layout.collect()
     out = []
     for r in rows:
         terms = tuple((t["prefix"], int(t["sign"])) for t in (r["terms"] or []))
@@ -80,15 +77,13 @@ def _amount_sums(sign: Column | None = None) -> list[Column]:
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept (memory, then disk), for plans that read it several times.
+    """``df`` computed once into the shared checkpoint folder, for plans that read it several times.
 
-    It is filled by one counting pass before it is used: adaptive execution runs independent
-    stages at the same time, and each would otherwise compute the not-yet-kept partitions itself.
-    Blocks lost with an executor are recomputed from lineage.
+    It keeps its partitioning. Unlike a cached table it is never matched by a later plan, so a statement
+    always shows the ledger as it is when the job runs.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def to_cents(c: Column | str) -> Column:

@@ -215,7 +215,7 @@ def scorecard(ctx: ReportContext) -> DataFrame:
         *KP.labor_impact_columns(ctx.settings),
     )
     out = (
-        grid.join(wp, ["group_id", "month"], "left")
+        grid.join(wp.withColumn("has_workload", F.lit(True)), ["group_id", "month"], "left")
         .join(ph, ["group_id", "month"], "left")
         .join(ctx.rollup.select("group_id", "budget_fte"), "group_id", "left")
         .join(ctx.kpi.select("group_id", F.col("kpi_month").alias("kpi_month_max")), "group_id", "left")
@@ -230,8 +230,8 @@ def scorecard(ctx: ReportContext) -> DataFrame:
         "ytm_uos": F.coalesce("ytd_uos", zero),
         "prior_year_month_uos": F.coalesce("prior_year_month_uos", zero),
         "prior_year_ytm_uos": F.coalesce("prior_year_ytd_uos", zero),
-        "uos_unit": F.coalesce("uos_unit", F.lit("undefined")),
-        "volume_unit": F.coalesce("volume_unit", F.lit("undefined")),
+        # A group without workload in the month has no unit; one whose workload has no unit keeps its NULL.
+        **{c: F.when(F.col("has_workload"), F.col(c)).otherwise("undefined") for c in ("uos_unit", "volume_unit")},
         "month_in_prior_year": F.add_months("month", -12),
     }
     return out.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in SCORECARD_COLUMNS])

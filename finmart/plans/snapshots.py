@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from finmart.config import DEFAULT_SETTINGS, Settings
 from finmart.operators import paycal
 from finmart.plans.workbooks import WorkbookInputs
-from finmart.schemas import HOUR_MEASURES, INPUT_SCHEMAS, SNAPSHOT_SCHEMAS
+from finmart.schemas import INPUT_SCHEMAS, SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES
 from finmart.session import fresh_dir
 from finmart.sources import files as FI
 from finmart.sources import snapshot as SN
@@ -25,15 +25,7 @@ class SourcesIncomplete(RuntimeError):
 
 
 # Columns that must be set in each snapshot table; rows breaking this go to quarantine.
-NOT_NULL: dict[str, list[str]] = {
-    "volumes": ["dept_id", "month", "volume"],
-    "uos": ["dept_id", "month", "volume"],
-    "budget": ["dept_id", "budget_fte", "budget_prod_hrs", "budget_volume", "budget_uos", "budget_prod_hrs_per_uos", "hourly_rate"],
-    "contracted_hours": ["dept_id", "ttl_dept_hrs"],
-    "ledger": ["month", "dept_id", "actual", "budget", "actual_ytd", "budget_ytd"],
-    "hours_by_pay_period": ["pay_period", "dept_id", *HOUR_MEASURES],
-    "hours": ["month", "dept_id", *HOUR_MEASURES],
-}
+NOT_NULL: dict[str, list[str]] = {t: [f.name for f in SNAPSHOT_SCHEMAS[t].fields if not f.nullable] for t in SNAPSHOT_TABLES}
 
 
 def _quarantine_rows(df: DataFrame, table: str) -> DataFrame:
@@ -64,7 +56,7 @@ def ingest_cells(
     vols = w.volumes()
     prepared = {
         "volumes": vols.where(F.col("kind") == "volume").select(
-            F.col("path").alias("source_file"), "dept_id", "dept_name", "month", F.col("volume").cast("long").alias("volume"), "unit"
+            F.col("path").alias("source_file"), "dept_id", "dept_name", "month", "volume", "unit"
         ),
         "uos": vols.where(F.col("kind") == "uos").select(
             F.col("path").alias("source_file"), "dept_id", "dept_name", "month", "volume", "unit"

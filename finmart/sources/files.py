@@ -85,9 +85,9 @@ def check_sources(cells: DataFrame, exclude: tuple[str, ...] | list[str] = ()) -
     history folder.
     """
     parts = F.split(F.col("path"), "/")
-    sites = cells.select(parts.getItem(1).alias("site")).where(F.col("site").isNotNull()).distinct()
+    sites = cells.select(F.get(parts, 1).alias("site")).where(F.col("site").isNotNull()).distinct()
     kept = kept_cells(cells, exclude).select(
-        "path", "sheet", parts.getItem(0).alias("top"), parts.getItem(1).alias("site"), base_name(F.col("path")).alias("name")
+        "path", "sheet", F.get(parts, 0).alias("top"), F.get(parts, 1).alias("site"), base_name(F.col("path")).alias("name")
     )
     is_support = (F.col("top") == "support") & (F.col("path") == F.concat(F.lit("support/"), F.col("site"), F.lit("/" + SUPPORT_WORKBOOK)))
     flags = kept.groupBy("site").agg(

@@ -34,7 +34,7 @@ def _extracted(cells: DataFrame, aliases: DataFrame, departments: DataFrame, set
     vols = w.volumes()
     return {
         "volumes": vols.where(F.col("kind") == "volume").select(
-            "path", "dept_id", "dept_name", "month", F.col("volume").cast("long").alias("volume"), "unit"
+            "path", "dept_id", "dept_name", "month", "volume", "unit"
         ),
         "uos": vols.where(F.col("kind") == "uos").select("path", "dept_id", "dept_name", "month", "volume", "unit"),
         "budget": w.budget(),

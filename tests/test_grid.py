@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import pytest
+import random
 
 from finmart.functions.a1 import cell_ref, col_index, col_letters, column_list, row_list
 from finmart.operators import grid as GR
@@ -30,67 +30,32 @@ def test_a1_addresses():
     assert cell_ref("G1") == (1, 7)
 
 
-def test_split_columns_three_tables(spark):
-    df = cells(spark, {"s": ["B2", "C2", "G2", "H2", "J2", "C3", "D3", "J3", "G4", "J4"], "other": ["A9"]})
-    t = [r for r in GR.grid_split_columns(df, "2:4").collect() if r["sheet"] == "s"]
-    got = sorted((r["table_no"], r["first_col"], r["last_col"], r["first_row"], r["last_row"], r["n_cells"]) for r in t)
-    assert got == [(1, 2, 4, 2, 3, 4), (2, 7, 8, 2, 4, 3), (3, 10, 10, 2, 4, 3)]
-    limited = GR.grid_split_columns(df, "2:4", limit=2).where("sheet = 's'").count()
-    assert limited == 2
-    assert GR.grid_split_columns(df.where("false"), "2:4").count() == 0
-
-
-def test_split_rows_three_tables(spark):
-    df = cells(spark, {"s": ["B2", "C2", "D2", "C3", "C4", "B7", "C8", "D10"]})
-    got = sorted(
-        (r["table_no"], r["first_row"], r["last_row"], r["first_col"], r["last_col"])
-        for r in GR.grid_split_rows(df, "B:D").collect()
-    )
-    assert got == [(1, 2, 4, 2, 4), (2, 7, 8, 2, 3), (3, 10, 10, 4, 4)]
-
-
-def _next_row(df, cols, start0):
-    r = GR.grid_next_row(df, cols, start0 + 1).first()
-    return (r["next_filled_row"] - 1 if r["next_filled_row"] > 0 else -1), (
-        r["next_empty_row"] - 1 if r["next_empty_row"] > 0 else -1
-    )
-
-
-def _next_col(df, rows, start0):
-    r = GR.grid_next_col(df, rows, start0 + 1).first()
-    return (r["next_filled_col"] - 1 if r["next_filled_col"] > 0 else -1), (
-        r["next_empty_col"] - 1 if r["next_empty_col"] > 0 else -1
-    )
-
-
-@pytest.mark.parametrize(
-    "cols, start0, empty0",
-    [("C", 0, 0), ("C:D", 0, 0), ("B:C,D:E", 0, 0), ("C:D,E", 0, 0), ("A:B", 0, -1), ("B:C", 1, 2), ("A:C", 5, -1)],
-)
-def test_next_empty_row(spark, cols, start0, empty0):
-    df = cells(spark, {"s": ["A1", "A2", "A3", "B2"]})
-    assert _next_row(df, cols, start0)[1] == empty0
-
-
-@pytest.mark.parametrize("cols, start0, filled0", [("A:B", 0, 0), ("B:C", 0, -1), ("A:B", 1, 3), ("A:B", 5, -1)])
-def test_next_filled_row(spark, cols, start0, filled0):
-    df = cells(spark, {"s": ["A1", "A4"]})
-    assert _next_row(df, cols, start0)[0] == filled0
-
-
-@pytest.mark.parametrize(
-    "rows, start0, empty0",
-    [("3", 0, 0), ("3:4", 0, 0), ("2:3,4:5", 0, 0), ("3:4,5", 0, 0), ("1:2", 0, -1), ("2:3", 1, 2), ("1:3", 5, -1)],
-)
-def test_next_empty_col(spark, rows, start0, empty0):
-    df = cells(spark, {"s": ["A1", "C1", "D1", "B2", "D2"]})
-    assert _next_col(df, rows, start0)[1] == empty0
-
-
-@pytest.mark.parametrize("rows, start0, filled0", [("1:2", 0, 0), ("2:3", 0, -1), ("1:4", 1, 3), ("1:3", 5, -1)])
-def test_next_filled_col(spark, rows, start0, filled0):
-    df = cells(spark, {"s": ["A1", "D1"]})
-    assert _next_col(df, rows, start0)[0] == filled0
+def test_split_tables_on_two_sheets(spark):
+    # Tables at both edges, gaps of one and of several columns, and a table that only the second band row fills.
+    sheets = {"p": ["A5", "A6", "C6", "D5", "I6", "I7", "A1"], "q": ["F5", "E6", "H9"]}
+    got = sorted(tuple(r)[1:] for r in GR.grid_split_columns(cells(spark, sheets), "5:7").select("path", "sheet", "table_no", "first_col", "last_col", "n_cells").collect())
+    assert got == [("p", 1, 1, 1, 2), ("p", 2, 3, 4, 2), ("p", 3, 9, 9, 2), ("q", 1, 5, 6, 2)]
+    assert GR.grid_split_columns(cells(spark, sheets), "5:7", limit=1).count() == 2
+    down = {"p": ["B1", "C2", "B6", "C11", "C12", "Z3"], "q": ["C4"]}
+    got = sorted(tuple(r) for r in GR.grid_split_rows(cells(spark, down), "B:C").select("sheet", "table_no", "first_row", "last_row").collect())
+    assert got == [("p", 1, 1, 2), ("p", 2, 6, 6), ("p", 3, 11, 12), ("q", 1, 4, 4)]
+    assert GR.grid_split_rows(cells(spark, down).where("false"), "B:C").count() == 0
+
+
+def test_next_rows_and_columns_equal_a_scan(spark):
+    rng = random.Random(8)
+    sheets = {f"s{i}": sorted({f"{rng.choice('ABCDEF')}{rng.randint(1, 9)}" for _ in range(rng.randint(1, 14))}) for i in range(30)}
+    df = cells(spark, sheets)
+    for band, start in (("B:C", 1), ("A,D:E", 4), ("F", 2)):
+        inside = {c for low, high in column_list(band) for c in range(low, high + 1)}
+        rows, cols = by_sheet(GR.grid_next_row(df, band, start)), by_sheet(GR.grid_next_col(df, ",".join(map(str, sorted(inside))), start))
+        for name, refs in sheets.items():
+            at = [cell_ref(x) for x in refs]
+            for got, kind, along, across in ((rows, "row", 0, 1), (cols, "col", 1, 0)):
+                filled, last = {p[along] for p in at if p[across] in inside}, max(p[along] for p in at)
+                if name in got:
+                    assert max(got[name][f"next_filled_{kind}"], 0) == min((x for x in filled if x >= start), default=0), (name, band, kind)
+                    assert max(got[name][f"next_empty_{kind}"], 0) == next((x for x in range(start, last + 1) if x not in filled), 0), (name, band, kind)
 
 
 def test_table_at_and_find(spark):
@@ -120,6 +85,12 @@ def test_marker_blocks(spark):
     assert got == [(1, 1, 9, 5, 6), (2, 12, 20, 16, 17), (3, 25, None, None, None)]
 
 
+def test_marker_block_ends_where_another_start_stands(spark):
+    marks = [(1, 1, "PAY PERIOD"), (5, 2, "TOTAL"), (5, 1, "PAY PERIOD"), (8, 1, "PAY PERIOD"), (20, 2, "TOTAL")]
+    df = spark.createDataFrame([("h.xlsx", "s", *m, None, None, None) for m in marks], INPUT_SCHEMAS["sheet_cells"])
+    assert [tuple(r) for r in GR.grid_marker_blocks(df).orderBy("block_no").select("start_row", "end_row").collect()] == [(1, 5), (8, 20)]
+
+
 def test_promote_header(spark):
     df = cells(spark, {"s": ["A2", "B2", "A3", "B3", "C3", "A4"]})
     out = GR.grid_promote_header(df, 2).collect()
