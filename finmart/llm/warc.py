@@ -12,8 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finmart.llm.store import stored
-from finmart.session import fresh_dir
+from finmart.session import fresh_dir, stored
 
 MAGIC = "WARC/1.0\r\n"
 BREAK = "\r\n\r\n"

@@ -123,8 +123,8 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
 def test_targets_stop_and_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000)], "origin string, size long")
     got = {r["origin"]: r["target"] for r in mixing.source_targets(sizes).collect()}
-    # a stops at 20; the other 2995 are shared 1 to 2 by b and c until c stops at 2000.
-    assert got == pytest.approx({"a": 20.0, "b": 995.0, "c": 2000.0})
+    # a stops at 20; b and c share the other 2995 as 1 to 2.
+    assert got == pytest.approx({"a": 20.0, "b": 2995 / 3, "c": 2 * 2995 / 3})
 
 
 def test_no_rows(spark):
