@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finmart.llm.blocks import mix, span_hashes, text_blocks, word_spans
-from finmart.llm.components import components
+from finmart.llm.components import components, stars
 from finmart.session import stored
 
 FRAME_SHINGLES = 500_000
@@ -127,13 +127,13 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by signature, links between neighbours that have the same one."""
+    """From rows sorted by signature, links that join the nodes with the same one."""
     last = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
         marks, nodes = (np.concatenate([x, c.to_numpy()]) for x, c in zip(last, batch.columns, strict=True))
         same = np.flatnonzero((marks[1:] == marks[:-1]) & (nodes[1:] != nodes[:-1]))
-        links = np.unique(np.stack([nodes[same], nodes[same + 1]]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], names=["a", "b"])
+        roots, tied = stars(nodes[same], nodes[same + 1])
+        yield pa.RecordBatch.from_arrays([pa.array(roots), pa.array(tied)], names=["a", "b"])
         last = marks[-1:], nodes[-1:]
 
 
@@ -203,7 +203,8 @@ def _searched(rows: DataFrame, words: int, percent: int) -> DataFrame:
         part = part.sort_values("asked").drop_duplicates("node", keep="last")
         sets = [s for _, s in shingle_sets(pa.array(part["text"], pa.large_string()), words)]
         asked = None if part["asked"].all() else part["asked"].tolist()
-        return pd.DataFrame(search(part["node"].tolist(), sets, percent, asked), columns=["a", "b"], dtype="int64")
+        links = np.array(search(part["node"].tolist(), sets, percent, asked), np.int64).reshape(-1, 2)
+        return pd.DataFrame(dict(zip("ab", stars(links[:, 0], links[:, 1]), strict=True)))
 
     return rows.groupBy("frame").applyInPandas(found, "a long, b long")
 
