@@ -82,6 +82,12 @@ def flatten_groups(edges: DataFrame, levels_per_round: int = 4) -> GroupIndex:
     return GroupIndex(groups=groups, members=members, n_groups=int(stats["n_groups"]))
 
 
+def only_group(index: GroupIndex, group: str) -> GroupIndex:
+    """The index of one group; facts of departments outside it then drop out of every fan-out."""
+    groups, members = (df.where(F.col("group_id") == group) for df in (index.groups, index.members))
+    return GroupIndex(groups=groups, members=members, n_groups=1)
+
+
 def fan_out(facts: DataFrame, index: GroupIndex) -> DataFrame:
     """Every fact row once per group that contains its department, with ``group_id`` first.
 

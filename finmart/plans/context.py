@@ -37,15 +37,19 @@ def _shared(df: DataFrame) -> DataFrame:
 
 
 class ReportContext:
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS):
+    """``group`` limits every group-level table of the run to that one group."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, group: str | None = None):
         self.spark = spark
+        self.group = group
         self.data_dir = data_dir
         self.settings = settings
         self.t = Tables(spark, data_dir)
 
     @functools.cached_property
     def groups(self) -> G.GroupIndex:
-        return G.flatten_groups(self.t.dept_groups)
+        index = G.flatten_groups(self.t.dept_groups)
+        return index if self.group is None else G.only_group(index, self.group)
 
     @functools.cached_property
     def layout(self) -> DataFrame:
@@ -112,9 +116,15 @@ class ReportContext:
 
     @functools.cached_property
     def kpi_statement(self) -> DataFrame:
-        """Income statement rows of each group at its KPI month only."""
+        """Income statement rows of each group at its KPI month only.
+
+        The ledger scan reads just the months that are a group's KPI month. They come to the driver as a
+        list, which is never longer than the calendar of the ledger.
+        """
         k = self.kpi.where(F.col("kpi_month").isNotNull()).select("group_id", F.col("kpi_month").alias("month"))
-        cells = self.cells.join(k, ["group_id", "month"], "left_semi")
+        months = [r["month"] for r in k.select("month").distinct().collect()]
+        cells = ST.group_cells(self.t.ledger_lines.where(F.col("month").isin(months)), self.groups)
+        cells = cells.join(k, ["group_id", "month"], "left_semi")
         return ST.income_statement(cells, self.layout, self.layout_rows)
 
     @functools.cached_property

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -294,6 +297,36 @@ def format_finance(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return sums.withColumn("formatted", money_text("actual"))
 
 
+def group_month_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, group: str = "all", month: dt.date | None = None
+) -> DataFrame:
+    """The full report of one group for one month, one row per section, item and field.
+
+    Histories have every month; the statement, the hours and the statistics are those of ``month`` (the
+    settings' selected month if not given). Facts of other groups are dropped before anything is summed, and
+    the statement reads only its month of the ledger.
+    """
+    month = month or settings.selected_month
+    ctx = ReportContext(spark, data_dir, settings, group)
+    at_month = F.col("month") == F.lit(month)
+    by_month = F.date_format("month", "yyyy-MM")
+    keys = ("group_id", "month")
+    cells = ST.group_cells(ctx.t.ledger_lines.where(at_month), ctx.groups)
+    history = ctx.volume_history
+    sections = [
+        RE.report_fields(history.where("kind = 'volume'"), "volumes", by_month, (*keys, "kind")),
+        RE.report_fields(history.where("kind = 'uos'"), "uos", by_month, (*keys, "kind")),
+        RE.report_fields(ME.hours_history(ctx.monthly_hours, ctx.groups), "hours", by_month, keys),
+        RE.report_fields(ME.hours_for_month(ctx.monthly_hours, ctx.groups, month), "hours_month", None, keys),
+        RE.report_fields(ME.hours_ytd(ctx.group_hours, ctx.bounds, settings).where(at_month), "hours_ytd", None, keys),
+        RE.report_fields(
+            ST.income_statement(cells, ctx.layout, ctx.layout_rows), "statement", F.col("line_no").cast("string"), (*keys, "line_no")
+        ),
+        RE.report_fields(scorecard(ctx).where(at_month), "stats", None, keys),
+    ]
+    return functools.reduce(DataFrame.unionByName, sections)
+
+
 def department_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, report_root: str | None = None
 ) -> DataFrame:
