@@ -65,8 +65,31 @@ def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def least_runs(words: list[int], least_words: int) -> Iterator[tuple[int, int]]:
+    """Start and end of the shortest run of lines from each place on, and of the shortest one up to it, that has ``least_words`` words.
+
+    Each line of a longer run is in one of these that lies within it.
+    """
+    least_words = max(least_words, 1)
+    low, total, begun = 0, 0, -1
+    for high, n in enumerate(words, 1):
+        total += n
+        while total - words[low] >= least_words:
+            if low > begun:
+                yield low, high
+                begun = low
+            total -= words[low]
+            low += 1
+        if total >= least_words:
+            yield low, high
+            begun = low
+
+
 def common_blocks(a: list[int], b: list[int], words: list[int], least_words: int) -> list[int]:
-    """Places in ``b`` of aligned blocks (lines that follow each other in both) with at least ``least_words`` words."""
+    """Places in ``b`` of all blocks (lines that follow each other in both) with at least ``least_words`` words.
+
+    The alignment keeps one order. Blocks that have moved or come again are then looked up by their runs.
+    """
     out, block, last = [], [], (-2, -2)
     for i, j in [*patience(a, b), (-9, -9)]:
         if (i, j) != (last[0] + 1, last[1] + 1):
@@ -75,7 +98,14 @@ def common_blocks(a: list[int], b: list[int], words: list[int], least_words: int
             block = []
         block.append(j)
         last = (i, j)
-    return out
+    gone = set(out)
+    known = set(a)
+    left = [(i, j) for i, j in least_runs(words, least_words) if not gone.issuperset(range(i, j)) and known.issuperset(b[i:j])]
+    there = {n: {tuple(a[i : i + n]) for i in range(len(a) - n + 1)} for n in {j - i for i, j in left}}
+    for i, j in left:
+        if tuple(b[i:j]) in there[j - i]:
+            gone.update(range(i, j))
+    return sorted(gone)
 
 
 def _aligned(least_words: int):
@@ -98,8 +128,8 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Earlier means a smaller key. Of every line that several documents have, the first document keeps it.
     A document is aligned with the first documents of the lines it shares, so each pair has a rare line or
     comes from a single look-up for a common one: a line in most documents costs one pair for each of
-    them, not one for every two. Aligned blocks of fewer than ``least_words`` words stay, as do lines that
-    stand in another order. ``removed_lines`` has the places (from 0). A copy may be left with an empty text; every
+    them, not one for every two. Blocks of fewer than ``least_words`` words stay; longer ones go in
+    whatever order they stand. ``removed_lines`` has the places (from 0). A copy may be left with an empty text; every
     row stays, a null text as it is, and rows that are the same in key and text are treated alike.
     """
     docs = docs.drop(*{"_doc", "n_lines", "removed_lines"} - {key, text}).withColumn("_doc", F.xxhash64(key, text))

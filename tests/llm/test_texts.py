@@ -104,6 +104,22 @@ def test_patience_alignment_never_crosses():
         assert all(i < k and j < n for (i, j), (k, n) in zip(found, found[1:], strict=False))
 
 
+def test_blocks_are_found_in_any_order():
+    assert lines.common_blocks([1, 2, 3, 4], [3, 4, 1, 2], [3] * 4, 5) == [0, 1, 2, 3]
+    z, a, b = range(3)
+    assert lines.common_blocks([z, a, b, a, b], [a, b, a, b, z, z], [2] * 6, 5) == [0, 1, 2, 3]
+    rng = random.Random(8)
+    for _ in range(500):
+        size = [rng.randrange(1, 7) for _ in range(6)]
+        first, then = ([rng.randrange(6) for _ in range(rng.randrange(15))] for _ in range(2))
+        gone = set()
+        for i in range(len(then)):
+            for j in range(i + 1, len(then) + 1):
+                if sum(size[x] for x in then[i:j]) >= 5 and any(first[k : k + j - i] == then[i:j] for k in range(len(first))):
+                    gone.update(range(i, j))
+        assert lines.common_blocks(first, then, [size[x] for x in then], 5) == sorted(gone)
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark):
     rng = random.Random(7)
     rows = [(i, rng.choice(["b", "a", None, "c"] if i % 3 else ["a"]), rng.randint(0, 300)) for i in range(3000)]
