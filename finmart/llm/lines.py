@@ -122,13 +122,27 @@ def _aligned(least_words: int):
     return aligned
 
 
+def _runs(least_words: int):
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, found = [], []
+            for row, (lines, words) in enumerate(zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True)):
+                own = {hash(tuple(lines[i:j])) for i, j in least_runs(words, least_words) if j - i > 1}
+                rows += [row] * len(own)
+                found += own
+            at = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(found, pa.int64())], names=["doc", "key", "run"])
+
+    return runs
+
+
 def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """Replace the text by one without passages of an earlier document; adds ``n_lines`` and ``removed_lines``.
 
     Earlier means a smaller key. Of every line that several documents have, the first document keeps it.
-    A document is aligned with the first documents of the lines it shares, so each pair has a rare line or
-    comes from a single look-up for a common one: a line in most documents costs one pair for each of
-    them, not one for every two. Blocks of fewer than ``least_words`` words stay; longer ones go in
+    A document is aligned with the first documents of the lines it shares, and of its shortest runs of lines with
+    ``least_words`` words, as short lines may each be older than the passage they make. So each pair comes from a
+    single look-up: a line in most documents costs one pair for each of them, not one for every two. Blocks of fewer than ``least_words`` words stay; longer ones go in
     whatever order they stand. ``removed_lines`` has the places (from 0). A copy may be left with an empty text; every
     row stays, a null text as it is, and rows that are the same in key and text are treated alike.
     """
@@ -141,8 +155,11 @@ def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     shared = rows.groupBy("line").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first.doc <> last.doc").select("line", F.col("first.doc").alias("first"))
     rows = stored(rows.join(shared, "line").dropDuplicates(["doc", "place"]), "shared-lines")
     parts = F.array_sort(F.collect_list(F.struct("place", "line", "words")))
-    lists = stored(rows.groupBy("doc").agg(parts.alias("lines")), "line-lists")
-    pairs = rows.where("doc <> first").select("doc", "first").distinct()
+    lists = stored(rows.groupBy("doc").agg(F.first("key").alias("key"), parts.alias("lines")), "line-lists")
+    kind = lists.select("doc", "key").withColumn("run", F.lit(0).cast("long")).schema
+    runs = stored(lists.select("doc", "key", "lines.line", "lines.words").mapInArrow(_runs(least_words), kind), "line-runs")
+    older = runs.groupBy("run").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first.doc <> last.doc").select("run", F.col("first.doc").alias("first"))
+    pairs = rows.select("doc", "first").unionByName(runs.join(older, "run").select("doc", "first")).where("doc <> first").distinct()
     both = pairs.join(lists, "doc").join(lists.select(F.col("doc").alias("first"), F.col("lines.line").alias("earlier")), "first")
     both = both.select("doc", "earlier", "lines.line", "lines.place", "lines.words")
     gone = both.mapInArrow(_aligned(least_words), "doc long, place int").groupBy("doc").agg(F.array_sort(F.collect_set("place")).alias("removed_lines"))

@@ -95,6 +95,13 @@ def test_shared_lines_stay_in_the_first_document(spark):
     assert {r["doc_id"]: r["removed_lines"] for r in got}[5] == [0]
 
 
+def test_passage_of_short_lines_that_are_older_one_by_one(spark):
+    menu = ["soup", "fish", "rice pudding", "tea", "cake"]
+    rows = [(i, f"page {i}\n{line}") for i, line in enumerate(menu)] + [(10, "\n".join(menu)), (11, "today\n" + "\n".join(menu))]
+    got = {r["doc_id"]: r["text"] for r in lines.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == dict(rows) | {11: "today"}
+
+
 def test_patience_alignment_never_crosses():
     rng = random.Random(6)
     for _ in range(300):
