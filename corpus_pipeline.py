@@ -29,10 +29,18 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents the one with the smallest id."""
-    groups = jaccard.similar_documents(docs)
-    others = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "similar-documents")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of similar documents the one with the smallest id; a null id is larger than any other.
+
+    Rows with equal id and text count as one document, of which one row stays. Only their texts are shuffled for it.
+    """
+    member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    docs = docs.withColumn("_member", member)
+    groups = jaccard.similar_documents(docs.select("_member", "text"), key="_member")
+    found = groups.groupBy("_member").agg(F.first("component_id").alias("kept"), F.count("*").alias("rows"))
+    found = stored(found.where("_member <> kept OR rows > 1").select("_member", (F.col("_member") == F.col("kept")).alias("_repeated")), "similar-documents")
+    single = docs.join(found, "_member", "left_anti")
+    repeated = docs.join(found.where("_repeated"), "_member", "left_semi").dropDuplicates(["_member"])
+    return single.unionByName(repeated).drop("_member")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
