@@ -14,7 +14,7 @@ from finmart.llm.blocks import BLOCK_BYTES, Block, text_blocks, word_spans
 from finmart.llm.grams import BLANK, BREAKS, gram_counts, packed_grams
 
 ORDER = 4
-SLOTS = 131_071  # a prime, so that close n-grams get different slots
+UNSEEN = np.iinfo(np.int64).max
 SWITCH_PENALTY = 14.0
 UNKNOWN = "und"
 LEAST_SHARE = 0.002
@@ -59,9 +59,10 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
 
 @dataclass
 class LanguageModel:
-    """``weights``: log-probability of an n-gram's slot by language; ``writes``: which scripts a language is written in."""
+    """``grams``: every n-gram of the training texts in order, then ``UNSEEN``; ``weights``: their log-probabilities by language; ``writes``: which scripts a language is written in."""
 
     languages: list[str]
+    grams: np.ndarray
     weights: np.ndarray
     writes: np.ndarray
 
@@ -71,7 +72,9 @@ class LanguageModel:
         A language that isn't written in a word's script is no candidate for it, unless none is.
         """
         grams = packed_grams(block, ORDER)
-        weights = self.weights[grams % SLOTS]
+        row = np.searchsorted(self.grams, grams)
+        row[self.grams[row] != grams] = len(self.grams) - 1
+        weights = self.weights[row]
         weights[grams == BLANK] = 0
         total = np.zeros((len(grams) + 1, len(self.languages)))
         np.cumsum(weights, 0, out=total[1:])
@@ -112,24 +115,23 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Count the n-grams of every row with a text and a language; what comes to the driver is a fixed number of slots for each language."""
+    """Count the n-grams of every row with a text and a language; what comes to the driver is one count for each n-gram of a language."""
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
     if not languages:
-        return LanguageModel([], np.zeros((SLOTS, 0), np.float32), np.zeros((0, len(SCRIPT_RANGES)), bool))
+        return LanguageModel([], np.array([UNSEEN]), np.zeros((1, 0), np.float32), np.zeros((0, len(SCRIPT_RANGES)), bool))
     number = F.array_position(F.array(*[F.lit(x) for x in languages]), F.col("lang")) - 1
-    counts = gram_counts(rows.withColumn("number", number), "text", "number", ORDER)
-    slot = F.col("gram") % SLOTS
-    found = counts.groupBy("label", slot.cast("int").alias("slot"), F.col("gram").bitwiseAND(255).cast("int").alias("last")).agg(F.sum("n").alias("n")).toArrow()
-    label, slots, last, n = (found[c].to_numpy() for c in ("label", "slot", "last", "n"))
-    table = np.zeros((SLOTS, len(languages)))
-    np.add.at(table, (slots, label), n)
-    used = np.count_nonzero(table.any(1))
-    weights = np.log((table + 0.5) / (table.sum(0) + 0.5 * max(used, 1)))
+    found = gram_counts(rows.withColumn("number", number), "text", "number", ORDER).toArrow()
+    label, grams, n = (found[c].to_numpy() for c in ("label", "gram", "n"))
+    known, row = np.unique(grams, return_inverse=True)
+    table = np.zeros((len(known) + 1, len(languages)))
+    table[row, label] = n
+    weights = np.log((table + 0.5) / (table.sum(0) + 0.5 * max(len(known), 1)))
+    last = grams & 255
     scripts = np.zeros((len(languages), len(SCRIPT_RANGES)))
     lead = (last < 0x80) | (last >= 0xC0)
     np.add.at(scripts, (label[lead], _SCRIPT[last[lead]]), n[lead])
-    return LanguageModel(languages, weights.astype(np.float32), scripts > LEAST_SHARE * scripts.sum(1, keepdims=True))
+    return LanguageModel(languages, np.append(known, UNSEEN), weights.astype(np.float32), scripts > LEAST_SHARE * scripts.sum(1, keepdims=True))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

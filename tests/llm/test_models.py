@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from finmart.llm import language, quality, queries, toxicity
+from finmart.llm.blocks import text_blocks
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +51,14 @@ def test_spans_of_mixed_languages(spark):
     assert [s["lang"] for s in got[4]["spans"]] == ["de", "el"]
 
 
+def test_each_ngram_has_its_own_counts(spark):
+    # The two words are made up; as numbers, their last n-grams differ by a multiple of 2**17 - 1.
+    model = language.train(spark.createDataFrame([("abfh", "x"), ("cdeg", "y")], "text string, lang string"))
+    block = next(text_blocks(pa.array(["abfh cdeg"])))
+    scores = model.word_scores(block)[2]
+    assert scores[:, 0] - scores[:, 1] == pytest.approx([4 * np.log(3), -4 * np.log(3)], rel=1e-5)
+
+
 def test_best_path_equals_trying_all_paths():
     rng = np.random.default_rng(1)
     for _ in range(200):
