@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from finmart.session import fresh_dir, stored
 
-MAGIC = "WARC/1.0\r\n"
+MAGIC = "WARC/1."  # then the minor version, 0 or 1, and a line break
 BREAK = "\r\n\r\n"
 _LENGTH = re.compile(rb"(?mi)^Content-Length: *(\d+) *\r?$")
 _NAMED = {name: re.compile(rb"(?mi)^" + name.encode() + rb": *(.*?) *\r?$") for name in ("WARC-Record-ID", "WARC-Target-URI")}
@@ -25,7 +25,7 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", uri: str =
     """Write one response record a row, one archive a task, to a folder in any file system that Spark writes.
 
     A null payload is an empty one. A null key or address leaves its header out; line breaks in an
-    address are percent-encoded, so it can't end the header.
+    address are percent-encoded, so it can't end the header. The date of a record is the time of writing.
     """
 
     def header(name: str, value: Column) -> Column:
@@ -33,7 +33,8 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", uri: str =
 
     address = F.replace(F.replace(F.col(uri), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     body = F.coalesce(F.col(payload), F.lit(""))
-    headers = [F.lit(f"{MAGIC}WARC-Type: response\r\n"), F.coalesce(header("WARC-Record-ID", F.format_string("<urn:page:%d>", F.col(key))), F.lit("")) if dict(pages.dtypes)[key] != "string" else F.coalesce(header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col(key), F.lit(">"))), F.lit(""))]
+    written = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    headers = [F.lit(f"{MAGIC}0\r\nWARC-Type: response\r\n"), header("WARC-Date", written), F.coalesce(header("WARC-Record-ID", F.format_string("<urn:page:%d>", F.col(key))), F.lit("")) if dict(pages.dtypes)[key] != "string" else F.coalesce(header("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col(key), F.lit(">"))), F.lit(""))]
     headers += [F.coalesce(header("WARC-Target-URI", address), F.lit("")), F.lit("Content-Length: "), F.octet_length(body).cast("string"), F.lit(BREAK)]
     pages.select(F.concat(*headers, body).alias("value")).write.option("lineSep", BREAK).text(path)
 
@@ -45,7 +46,7 @@ def _digest(payload: bytes) -> str:
 def _parsed(body: bytes) -> tuple[str | None, str | None, int, int] | None:
     """Record id, address, header length and payload length of what follows a magic string, or None if no header does."""
     end = body.find(b"\r\n\r\n")
-    if end < 0 or not (length := _LENGTH.search(body, 0, end + 2)):
+    if end < 0 or not body.startswith((b"0\r\n", b"1\r\n")) or not (length := _LENGTH.search(body, 0, end + 2)):
         return None
     found = [m[1].decode(errors="replace") if (m := x.search(body, 0, end + 2)) else None for x in _NAMED.values()]
     return found[0], found[1], end + 4, int(length[1])
@@ -133,7 +134,7 @@ def _true_records(candidates: DataFrame) -> DataFrame:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """``file, offset, record_id, uri, payload_bytes, payload_digest`` of every true record of plain WARC files in a folder.
+    """``file, offset, record_id, uri, payload_bytes, payload_digest`` of every true record of plain WARC files (1.0 and 1.1) in a folder.
 
     Files are split among tasks at any byte. Records with a magic string in their payload are put together
     from their pieces. A file that doesn't begin with a record gives none.

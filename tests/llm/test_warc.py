@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 
 import pytest
 
@@ -43,6 +44,21 @@ def test_archives_split_at_any_byte(spark):
     assert n == 400 and all(got[i][:2] == (len(h), sha(h)) for i, _, h in rows)
 
 
+def test_both_versions_are_read(spark, tmp_path):
+    record = "WARC/1.{}\r\nWARC-Type: response\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    texts = ["one", "in WARC/1.0\r\n and WARC/1.1\r\n", "WARC/1.", "four"]
+    for name, versions in (("old", "0000"), ("new", "1111"), ("both", "0110")):
+        (tmp_path / name).write_bytes("".join(record.format(v, len(t), t) for v, t in zip(versions, texts, strict=True)).encode())
+    got = sorted((r["file"].rsplit("/", 1)[1], r["payload_digest"]) for r in warc.read_archives(spark, str(tmp_path)).collect())
+    assert got == sorted((name, sha(t)) for name in ("old", "new", "both") for t in texts)
+
+
+def test_records_have_a_date(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([(1, "http://host/1", "x")], "page_id long, url string, html string"), str(tmp_path / "out"))
+    text = b"".join(x.read_bytes() for x in (tmp_path / "out").glob("part-*")).decode()
+    assert re.search(r"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", text)
+
+
 def test_no_pages_and_null_keys(spark):
     assert archived(spark, []) == ({}, 0)
     got, n = archived(spark, [(None, None, "x"), (3, None, "x"), (3, None, "x")])
