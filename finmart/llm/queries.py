@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finmart.llm import exact, jaccard, language, lines, mixing, phrases, quality, tokens, toxicity, warc
+from finmart.llm import divergence, exact, importance, jaccard, language, lines, mixing, phrases, quality, tokens, toxicity, urls, warc
 from finmart.session import stored
 
 
@@ -86,3 +86,30 @@ def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def unshared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of lines that an earlier document has."""
     return lines.drop_shared_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of all documents, drawn with odds that follow how much their words are those of the benchmark."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return importance.resample(docs, read(spark, data_dir, "benchmark").select("text"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each source apart from its language."""
+    return divergence.audit_sources(read(spark, data_dir, "documents").select("text", "lang", "source"))
+
+
+SITE_RULES = [
+    urls.Rule("allow", "com"),
+    urls.Rule("block", "example.com", "/en/"),
+    urls.Rule("allow", "www.example.com", "/en/"),
+    urls.Rule("block", "net", "/es/"),
+    urls.Rule("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every page's address is allowed, by rules on sites and by the other addresses of the same page."""
+    pages = read(spark, data_dir, "pages")
+    judged = urls.judge_pages(pages.select("page_id", "url"), SITE_RULES, urls.declared_links(pages))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
