@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from finmart.session import stored
 
 LEAST_WORDS = 5
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -108,15 +109,28 @@ def common_blocks(a: list[int], b: list[int], words: list[int], least_words: int
     return sorted(gone)
 
 
+def _broken(lines: list[int], nth: list[int], own: str) -> tuple[list, list[int]]:
+    """Lines with a mark of their own wherever other lines stand between two of them, and where each of them came from (-1 for marks)."""
+    out, origin = [], []
+    for i, (line, n) in enumerate(zip(lines, nth, strict=True)):
+        if i and n != nth[i - 1] + 1:
+            out.append((own, i))
+            origin.append(-1)
+        out.append(line)
+        origin.append(i)
+    return out, origin
+
+
 def _aligned(least_words: int):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, places = [], []
-            docs, first, lines, at, words = (c.to_pylist() for c in batch.columns)
-            for doc, a, b, where, n in zip(docs, first, lines, at, words, strict=True):
-                gone = common_blocks(a, b, n, least_words)
+            for row in range(batch.num_rows):
+                doc, first, first_nth, lines, nth, where, words = (c[row].as_py() for c in batch.columns)
+                (a, _), (b, origin) = _broken(first, first_nth, "a"), _broken(lines, nth, "b")
+                gone = common_blocks(a, b, [words[i] if i >= 0 else 0 for i in origin], least_words)
                 owners += [doc] * len(gone)
-                places += [where[j] for j in gone]
+                places += [where[origin[j]] for j in gone]
             yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(places, pa.int32())], names=["doc", "place"])
 
     return aligned
@@ -126,8 +140,8 @@ def _runs(least_words: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
-            for row, (lines, words) in enumerate(zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True)):
-                own = {hash(tuple(lines[i:j])) for i, j in least_runs(words, least_words) if j - i > 1}
+            for row, (lines, nth, words) in enumerate(zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True)):
+                own = {hash(tuple(lines[i:j])) for i, j in least_runs(words, least_words) if j - i > 1 and nth[j - 1] - nth[i] == j - 1 - i}
                 rows += [row] * len(own)
                 found += own
             at = pa.array(rows, pa.int64())
@@ -139,31 +153,36 @@ def _runs(least_words: int):
 def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """Replace the text by one without passages of an earlier document; adds ``n_lines`` and ``removed_lines``.
 
-    Earlier means a smaller key. Of every line that several documents have, the first document keeps it.
+    Earlier means a smaller key. A passage is a run of lines with ``least_words`` words or more; blank lines
+    and the kind of line end don't matter. Every line in a passage that an earlier document has too goes, in whatever order passages stand;
+    of all that have a passage the first document keeps it.
+
     A document is aligned with the first documents of the lines it shares, and of its shortest runs of lines with
     ``least_words`` words, as short lines may each be older than the passage they make. So each pair comes from a
-    single look-up: a line in most documents costs one pair for each of them, not one for every two. Blocks of fewer than ``least_words`` words stay; longer ones go in
-    whatever order they stand. ``removed_lines`` has the places (from 0). A copy may be left with an empty text; every
+    single look-up: a line in most documents costs one pair for each of them, not one for every two.
+    ``removed_lines`` has the places (from 0). A copy may be left with an empty text; every
     row stays, a null text as it is, and rows that are the same in key and text are treated alike.
     """
     docs = docs.drop(*{"_doc", "n_lines", "removed_lines"} - {key, text}).withColumn("_doc", F.xxhash64(key, text))
     split = F.split(F.col(text), "\n")
-    rows = docs.where(F.col(text).isNotNull()).select(F.col("_doc").alias("doc"), F.col(key).alias("key"), F.posexplode(split).alias("place", "content"))
-    rows = rows.where(F.trim("content") != "").select("doc", "key", "place", F.xxhash64("content").alias("line"), F.size(F.split(F.trim("content"), r"\s+")).alias("words"))
-    rows = stored(rows, "document-lines")
+    filled = F.filter(F.transform(split, lambda x, i: F.struct(i.alias("place"), x.alias("content"))), lambda r: r["content"].rlike(WORD))
+    rows = docs.where(F.col(text).isNotNull()).select(F.col("_doc").alias("doc"), F.col(key).alias("key"), F.posexplode(filled).alias("nth", "at"))
+    line, words = F.xxhash64(F.rtrim("at.content", F.lit("\r"))), F.regexp_count("at.content", F.lit(WORD))
+    rows = stored(rows.select("doc", "key", "nth", "at.place", line.alias("line"), words.alias("words")), "document-lines")
     order = F.struct(F.col("key").isNotNull().alias("known"), "key", "doc")
     shared = rows.groupBy("line").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first.doc <> last.doc").select("line", F.col("first.doc").alias("first"))
     rows = stored(rows.join(shared, "line").dropDuplicates(["doc", "place"]), "shared-lines")
-    parts = F.array_sort(F.collect_list(F.struct("place", "line", "words")))
+    parts = F.array_sort(F.collect_list(F.struct("place", "nth", "line", "words")))
     lists = stored(rows.groupBy("doc").agg(F.first("key").alias("key"), parts.alias("lines")), "line-lists")
     kind = lists.select("doc", "key").withColumn("run", F.lit(0).cast("long")).schema
-    runs = stored(lists.select("doc", "key", "lines.line", "lines.words").mapInArrow(_runs(least_words), kind), "line-runs")
+    runs = stored(lists.select("doc", "key", "lines.line", "lines.nth", "lines.words").mapInArrow(_runs(least_words), kind), "line-runs")
     older = runs.groupBy("run").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first.doc <> last.doc").select("run", F.col("first.doc").alias("first"))
     pairs = rows.select("doc", "first").unionByName(runs.join(older, "run").select("doc", "first")).where("doc <> first").distinct()
-    both = pairs.join(lists, "doc").join(lists.select(F.col("doc").alias("first"), F.col("lines.line").alias("earlier")), "first")
-    both = both.select("doc", "earlier", "lines.line", "lines.place", "lines.words")
-    gone = both.mapInArrow(_aligned(least_words), "doc long, place int").groupBy("doc").agg(F.array_sort(F.collect_set("place")).alias("removed_lines"))
-    out = docs.join(stored(gone, "removed-lines"), F.col("_doc") == F.col("doc"), "left").drop("_doc", "doc")
+    both = pairs.join(lists, "doc").join(lists.select(F.col("doc").alias("first"), F.col("lines.line").alias("earlier"), F.col("lines.nth").alias("earlier_nth")), "first")
+    both = both.select("doc", "earlier", "earlier_nth", "lines.line", "lines.nth", "lines.place", "lines.words")
+    gone = both.mapInArrow(_aligned(least_words), "doc long, place int").groupBy(F.col("doc").alias("_doc")).agg(F.array_sort(F.collect_set("place")).alias("removed_lines"))
+    # All texts are moved once, whatever the size of the other side.
+    out = docs.join(stored(gone, "removed-lines").hint("merge"), "_doc", "left").drop("_doc")
     left = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
     none = F.expr("CAST(array() AS array<int>)")
     return out.withColumns({"n_lines": F.coalesce(F.size(split), F.lit(0)), text: F.when(F.col("removed_lines").isNull(), F.col(text)).otherwise(left), "removed_lines": F.coalesce("removed_lines", none)})

@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from finmart.llm import exact, lines, mixing, phrases, tokens
 
@@ -95,6 +96,31 @@ def test_shared_lines_stay_in_the_first_document(spark):
     assert {r["doc_id"]: r["removed_lines"] for r in got}[5] == [0]
 
 
+def test_removed_lines_equal_brute_force(spark):
+    rng = random.Random(12)
+    kinds = ["a", "b b", "c\tc  c", "d", "e e e e e", "f é ü", "", "  \t", "g"]
+    rows = [(rng.randrange(90), rng.choice(["\n", "\r\n"]).join(rng.choice(kinds) if rng.random() < 0.8 else f"own {i} {j}" for j in range(rng.randrange(12)))) for i in range(120)]
+    rows = list({key: (key, text) for key, text in rows}.values()) + [(200, None), (201, "one\r\ntwo\r\nthree"), (202, "one\r\ntwo\r\nthree")]
+    filled = {key: [(i, line.rstrip("\r"), len(re.findall("[^\x20\x09-\x0d]+", line))) for i, line in enumerate((text or "").split("\n")) if line.strip()] for key, text in rows}
+    expected, seen = {}, set()
+    for key in sorted(filled):
+        own, runs, gone = filled[key], set(), set()
+        for i in range(len(own)):
+            for j in range(i + 1, len(own) + 1):
+                if sum(n for _, _, n in own[i:j]) >= 5:
+                    runs.add(run := tuple(line for _, line, _ in own[i:j]))
+                    if run in seen:
+                        gone.update(place for place, _, _ in own[i:j])
+        seen |= runs
+        expected[key] = sorted(gone)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"doc": F.lit(1), "line": F.lit(2)}).repartition(4)
+    found = lines.drop_shared_lines(docs)
+    assert set(found.columns) == {*docs.columns, "n_lines", "removed_lines"}
+    found = found.collect()
+    assert {r["doc_id"]: r["removed_lines"] for r in found} == expected and sum(map(bool, expected.values())) > 20
+    assert {r["doc_id"]: r["text"] for r in found}[202] == "one\r\ntwo\r\nthree"
+
+
 def test_passage_of_short_lines_that_are_older_one_by_one(spark):
     menu = ["soup", "fish", "rice pudding", "tea", "cake"]
     rows = [(i, f"page {i}\n{line}") for i, line in enumerate(menu)] + [(10, "\n".join(menu)), (11, "today\n" + "\n".join(menu))]
