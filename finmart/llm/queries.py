@@ -29,9 +29,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, by models of the labelled documents outside the held-out fold."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read(spark, data_dir, "labels").where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     fold = held_out(4, 2)
-    model = toxicity.train(docs.where(~fold).join(labels.where(~fold), "doc_id"))
+    model = toxicity.train(docs.where(~fold), read(spark, data_dir, "labels").where(~fold))
     found = toxicity.score(docs.withColumn("held_out", fold), model)
     return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

@@ -23,8 +23,7 @@ def held_out_share(found, truth, predicted, label):
 
 def test_held_out_accuracy(spark, corpus):
     labels, docs = queries.read(spark, corpus, "labels"), queries.read(spark, corpus, "documents").select("doc_id", "lang")
-    # Few labelled toxic texts here are in a language other than English, and many of those are missed.
-    assert held_out_share(queries.toxicity_scores(spark, corpus), labels, "predicted", "toxic") > 0.9
+    assert held_out_share(queries.toxicity_scores(spark, corpus), labels, "predicted", "toxic") > 0.97
     assert held_out_share(queries.quality_scores(spark, corpus), labels, "predicted", "quality") > 0.97
     assert held_out_share(queries.languages(spark, corpus), docs, "lang_pred", "lang") > 0.97
 
@@ -33,13 +32,53 @@ def test_odd_texts_and_no_labels(spark):
     rows = [(1, None), (2, ""), (3, "12 34 !"), (4, "x" * 200_000), (None, "some words"), (4, "some words")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("score", F.lit("old"))
     none = docs.withColumns({"label": F.lit(None).cast("int"), "lang": F.lit(None).cast("string")})
-    toxic = toxicity.score(docs, toxicity.train(none, label="label"))
+    toxic = toxicity.score(docs, toxicity.train(docs, none, label="label"))
     good = quality.score(docs, quality.train(docs, none, label="label"))
     for found in (toxic, good):
         assert found.count() == len(rows) and found.where("score BETWEEN 0 AND 1").count() == len(rows)
     assert {r["lang_pred"] for r in language.identify(docs, language.train(none)).collect()} == {"und"}
 
 
+def plain_chances(counts):
+    """Interpolated Kneser-Ney over byte strings, one context at a time."""
+    kinds = [counts]
+    while any(len(g) > 1 for g in kinds[-1]):
+        kinds.append({s: sum(1 for g in kinds[-1] if (g[1:] or g) == s) for s in {g[1:] or g for g in kinds[-1]}})
+
+    def chance(gram, level):
+        if level == len(kinds):
+            return 1 / toxicity.ALPHABET
+        same = {g: n for g, n in kinds[level].items() if g[:-1] == gram[:-1]}
+        if not sum(same.values()):
+            return chance(gram[1:] or gram, level + 1)
+        own = max(same.get(gram, 0) - toxicity.DISCOUNT, 0)
+        seen = sum(n > 0 for n in same.values())
+        return (own + toxicity.DISCOUNT * seen * chance(gram[1:] or gram, level + 1)) / sum(same.values())
+
+    return chance
+
+
+def test_models_equal_plain_kneser_ney():
+    toxic, plain = {b" a": 3, b" ab": 2, b"abc": 1, b" b": 1, b" \xc3": 1}, {b" a": 1, b" ac": 4, b" b": 2, b"abc": 2, b" ab": 1}
+    grams = sorted({*toxic, *plain}, key=lambda g: int.from_bytes(g))
+    model = toxicity.ToxicityModel.fit(np.array([int.from_bytes(g) for g in grams], np.uint64), *(np.array([c.get(g, 0) for g in grams]) for c in (toxic, plain)))
+    classes = [plain_chances({g: c.get(g, 0) for g in grams}) for c in (toxic, plain)]
+    assert model.seen[1] == pytest.approx([np.log(classes[0](g, 0) / classes[1](g, 0)) for g in grams])
+
+
+def test_margin_is_the_mean_of_the_most_toxic_words(monkeypatch):
+    rng = np.random.default_rng(2)
+    words = ["bad", "awful", "nice", "tea", "é", "x" * 40]
+    grams = np.unique(np.concatenate([toxicity.packed_grams(b, 8) for b in text_blocks(pa.array([" ".join(words)]))]).view(np.uint64))
+    model = toxicity.ToxicityModel.fit(grams, rng.integers(0, 5, len(grams)), rng.integers(0, 5, len(grams)))
+    texts = [" ".join(rng.choice(words, n)) for n in (0, 1, 2, 2, 9, 60, 300)] + [None, "bad bad"]
+    one = {w: model.margins(pa.array([w]))[0] * toxicity.TOP_WORDS for w in words}
+    best = [sorted((one[w] for w in (t or "").split()), reverse=True)[: toxicity.TOP_WORDS] for t in texts]
+    for size in (1 << 20, 64):
+        monkeypatch.setattr(toxicity, "BLOCK_BYTES", size)
+        assert model.margins(pa.array(texts)) == pytest.approx([sum(b) / toxicity.TOP_WORDS for b in best])
+
+
 def test_spans_of_mixed_languages(spark):
     english, greek = "the cat and the dog sat on the mat with the hat ", "και το σκυλί ήταν στο σπίτι με την γάτα "
     german = "der hund und die katze sind nicht auf dem tisch und das ist gut "
