@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.llm.blocks import mix, span_hashes, text_blocks, word_spans
@@ -51,51 +51,60 @@ class Parts:
     Sizes fall into classes so that alike sets are in the same class or in neighbouring ones, and a set
     gives signatures for its own class and the next. In a class alike sets differ in at most k shingles. The
     hash range is cut into k + 1 + s parts, so at least s + 1 parts are the same in both. A part's
-    signature is a hash of all its shingles: one that many documents share can't bring them together alone.
-    Of s + 1 common signatures the smallest is among the k + 1 smallest of either set, and only those are given.
+    signature is a hash of all its shingles.
+
+    A set with e empty parts has s + 1 - e signatures in common with every set like it. So it can do without s - e of them: some
+    that most sets have, which come from passages that many documents share, and before that the largest of the rest.
     """
 
     def __init__(self, percent: int):
         if not 75 <= percent <= 100:
             raise ValueError("the least similarity has to be from 75 to 100 percent")
         self.percent, self.first = percent, [1]
-        self.levels: list[tuple[int, int, np.ndarray]] = []
+        self.levels: list[tuple[int, int, int, np.ndarray]] = []
 
     def _next_level(self) -> None:
         smallest = self.first[-2] if len(self.first) > 1 else 1
         self.first.append(self.first[-1] * 100 // self.percent + 1)
         # With union U, intersection I and sizes a, b: 100 I >= percent U gives U - I <= (100 - percent) (a + b) / (100 + percent).
-        k = (100 - self.percent) * 2 * (self.first[-1] - 1) // (100 + self.percent)
+        largest = self.first[-1] - 1
+        k = (100 - self.percent) * 2 * largest // (100 + self.percent)
 
         def mostly_empty(s: int) -> float:
             empty = (k + 1 + s) * (1 - 1 / (k + 1 + s)) ** smallest
             return empty + 4 * empty**0.5
 
-        spare = next((s for s in range(1, 2 * k + 3) if s + 1 > mostly_empty(s)), k + 1)
-        self.levels.append((k, spare, np.array([(i << 64) // (k + 1 + spare) for i in range(k + 1 + spare)], np.uint64)))
+        # The more spare parts, the more common passages can be left out; but a set has no more signatures than shingles.
+        least = max(1, min(k // 3, 32 * largest // 100 - k))
+        spare = next((s for s in range(least, 2 * k + 3) if s + 1 > mostly_empty(s)), k + 1)
+        self.levels.append((k, spare, least, np.array([(i << 64) // (k + 1 + spare) for i in range(k + 1 + spare)], np.uint64)))
 
-    def signatures(self, shingles: np.ndarray) -> np.ndarray:
+    def signatures(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The signatures of a set, and for each a number: 4 times how many of its kind the set can do without, plus the kind (0 to 3)."""
         while len(self.levels) < 2 or self.first[-2] <= len(shingles):
             self._next_level()
         own = bisect_left(self.first, len(shingles) + 1) - 1
         total = np.zeros(len(shingles) + 1, np.uint64)
         np.cumsum(mix(shingles ^ _FACTORS[40]), out=total[1:])
-        out = []
+        out, kinds = [shingles[:0]], [np.zeros(0, np.int32)]
         for level in (own, own + 1):
-            k, spare, edges = self.levels[level]
+            k, spare, most, edges = self.levels[level]
             if k == 0:
                 continue  # only equal sets are alike, and those are one node already
             cut = np.append(np.searchsorted(shingles, edges), len(shingles))
             full = cut[1:] > cut[:-1]
             part = np.flatnonzero(full)
             marks = mix(total[cut[1:][full]] - total[cut[:-1][full]] + part.astype(np.uint64) * _FACTORS[41] + _FACTORS[100 + level])
-            out.append(np.sort(marks)[: k + 1])
             empty = np.flatnonzero(~full)
+            dropped = max(spare - len(empty), 0)
+            out.append(np.sort(marks)[: len(marks) - max(dropped - most, 0)])
+            kinds.append(np.full(len(out[-1]), 4 * min(dropped, most) + level % 2, np.int32))
             if len(empty) > spare:
                 # All common parts may be empty ones; sets with s + 1 common empty parts share a choice of so many.
                 some = np.array(list(combinations(empty.tolist(), spare + 1)), np.uint64)
                 out.append(mix((some + np.uint64(1)) @ _FACTORS[: some.shape[1]] + _FACTORS[300 + level]))
-        return np.concatenate(out) if out else shingles[:0]
+                kinds.append(np.full(len(some), 2 + level % 2, np.int32))
+        return np.concatenate(out), np.concatenate(kinds)
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -103,7 +112,7 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``signature, node``. Of the sets in a batch that share a signature one sends it on; the others are tied to that one."""
+    """``signature, node, kind`` of all sets; equal sets of a batch give theirs once."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = Parts(percent)
@@ -112,18 +121,43 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for _, shingles in shingle_sets(batch.column(0), words):
                 if len(shingles) and (node := _set_id(shingles)) not in found:
                     found[node] = parts.signatures(shingles)
-            if not found:
-                continue
-            nodes = np.repeat(np.fromiter(found, np.int64, len(found)), [len(x) for x in found.values()])
-            marks = np.concatenate(list(found.values()))
-            marks, first, which = np.unique(marks, return_index=True, return_inverse=True)
-            other = np.flatnonzero(nodes[first][which] != nodes)
-            ties = np.unique(np.stack([nodes[first][which][other], nodes[other]]), axis=1)
-            tie = mix(ties[0].astype(np.uint64) ^ _FACTORS[45])
-            signatures, owners = np.concatenate([marks, tie, tie]).astype(np.int64), np.concatenate([nodes[first], ties[0], ties[1]])
-            yield pa.RecordBatch.from_arrays([pa.array(signatures), pa.array(owners)], names=["signature", "node"])
+            if found:
+                marks, kinds = (np.concatenate(x) for x in zip(*found.values(), strict=True))
+                nodes = np.repeat(np.fromiter(found, np.int64, len(found)), [len(x) for x, _ in found.values()])
+                yield pa.RecordBatch.from_arrays([pa.array(marks.astype(np.int64)), pa.array(nodes), pa.array(kinds)], names=["signature", "node", "kind"])
+
+    return docs.select("text").mapInArrow(signed, "signature long, node long, kind int")
+
 
-    return docs.select("text").mapInArrow(signed, "signature long, node long")
+def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by signature and node, those whose signature another node has too, each once."""
+    last, told = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)], True
+    for batch in batches:
+        marks, nodes, kinds = (np.concatenate([x, c.to_numpy()]) for x, c in zip(last, batch.columns, strict=True))
+        new = np.flatnonzero(np.r_[True, (marks[1:] != marks[:-1]) | (nodes[1:] != nodes[:-1])])
+        marks, nodes, kinds = marks[new], nodes[new], kinds[new]
+        same = marks[1:] == marks[:-1]
+        shared = np.r_[same, False] | np.r_[False, same]
+        send = np.flatnonzero(shared)
+        if told and len(last[0]):
+            send = send[send > 0]  # the row kept from the batch before has been sent with it
+        told = bool(shared[-1:].any()) or (told and len(marks) == len(last[0]))
+        yield pa.RecordBatch.from_arrays([pa.array(x[send]) for x in (marks, nodes, kinds)], names=["signature", "node", "kind"])
+        last = [marks[-1:], nodes[-1:], kinds[-1:]]
+
+
+def candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``signature, node``: alike sets have a signature in common here.
+
+    Each set drops the signatures that most others have, as many as it can do without. What
+    is left of a passage that many documents share seldom brings them together.
+    """
+    common = _signed(docs, words, percent).repartition("signature").sortWithinPartitions("signature", "node")
+    common = stored(common.mapInArrow(_common, "signature long, node long, kind int"), "common-signatures")
+    often = common.groupBy("signature").agg(F.count("*").alias("sets"))
+    place = F.row_number().over(Window.partitionBy("node", F.col("kind") % 4).orderBy(F.col("sets").desc(), "signature"))
+    kept = common.join(often, "signature").withColumn("place", place).where("place > kind div 4")
+    return stored(kept.select("signature", "node"), "candidate-signatures")
 
 
 def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,13 +243,13 @@ def _searched(rows: DataFrame, words: int, percent: int) -> DataFrame:
     return rows.groupBy("frame").applyInPandas(found, "a long, b long")
 
 
-def _links(members: DataFrame, words: int, percent: int, frame_shingles: int) -> DataFrame:
+def _links(members: DataFrame, marks: DataFrame, words: int, percent: int, frame_shingles: int) -> DataFrame:
     """Links within groups of ``grp, node, n, text`` rows.
 
     Small groups share a frame. A group too large for one is cut into blocks, and each block is searched with
-    the first. Then every set outside the group's largest component is held against all blocks.
-    So each pair is either joined already or compared, and a large group of copies costs little
-    more than its size.
+    the first. Then every set outside the group's largest component is held against the blocks that have a set
+    with one of its signatures (``marks``). So each pair that can be alike is either joined already or compared, and a large
+    group of copies costs little more than its size.
     """
     groups = members.groupBy("grp").agg(F.sum("n").alias("total")).withColumn("blocks", F.ceil(F.col("total") / frame_shingles).cast("int"))
     groups = stored(groups, "groups")
@@ -236,8 +270,11 @@ def _links(members: DataFrame, words: int, percent: int, frame_shingles: int) ->
     rest = stored(joined.join(most, "grp").where("root <> most").select("node", F.lit(True).alias("asked")), "outside-largest")
     if rest.isEmpty():
         return links.unionByName(near)
-    second = cut.join(rest, "node", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
-    second = second.withColumn("to", F.explode(F.when(F.col("asked"), everywhere).otherwise(at_home)))
+    placed = marks.join(cut.select("node", "block"), "node")
+    visits = placed.join(rest, "node").select("node", "signature").join(placed.select("signature", F.col("block").alias("to")).distinct(), "signature")
+    visits = stored(visits.select("node", "to").distinct(), "visits")
+    home = cut.join(rest, "node", "left_anti").withColumns({"to": F.col("block"), "asked": F.lit(False)})
+    second = home.unionByName(cut.join(visits, "node").withColumn("asked", F.lit(True)))
     return links.unionByName(near).unionByName(_searched(second.select(frame.alias("frame"), "node", "asked", "text"), words, percent))
 
 
@@ -277,13 +314,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     schema = rows.select("key", "row", F.lit(0).cast("long").alias("n"), F.lit(None).cast("long").alias("node")).schema
     sizes = stored(rows.select("key", "row", "text").mapInArrow(measured, schema), "shingle-sets")
-    ties = _signed(rows, words, percent).repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_ties, "a long, b long")
-    near = components(ties)
+    marks = candidates(rows, words, percent)
+    near = components(marks.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_ties, "a long, b long"))
     near = stored(near.unionByName(near.select(F.col("root").alias("node"), "root").distinct()), "candidate-groups")
     chosen = sizes.groupBy("node").agg(F.min("row").alias("row"), F.max("n").alias("n")).join(near, "node").select("row", "node", "n", F.col("root").alias("grp"))
     chosen = stored(chosen, "candidates")
     members = _sifted(rows.select("row", "text"), chosen).join(chosen, "row").select("grp", "node", "n", "text")
-    roots = components(_links(stored(members, "candidate-texts"), words, percent, frame_shingles))
+    roots = components(_links(stored(members, "candidate-texts"), marks, words, percent, frame_shingles))
     least = sizes.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("least")).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = stored(least, "set-roots")
     names = least.select("node", "root").join(least.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from finmart.llm import jaccard
@@ -83,9 +84,39 @@ def test_alike_sets_share_a_signature():
                 a, b = np.sort(whole[cut:]), np.sort(np.r_[whole[:cut], whole[lost:]])
                 if np.array_equal(a, b) or 100 * len(np.intersect1d(a, b)) < percent * len(np.union1d(a, b)):
                     continue
-                given = parts.signatures(a), parts.signatures(b)
-                assert len(np.intersect1d(*given)), (percent, size, lost, cut)
-                assert max(map(len, given)) <= size + 40
+                (left, left_kinds), (right, right_kinds) = parts.signatures(a), parts.signatures(b)
+                common, i, j = np.intersect1d(left, right, return_indices=True)
+                enough = [
+                    (own := kinds[at] % 4 == kind).sum() > (kinds[at][own] // 4).max(initial=0)
+                    for kind in range(4)
+                    for kinds, at in ((left_kinds, i), (right_kinds, j))
+                ]
+                # Of one kind both have more signatures in common than either does without.
+                assert any(x and y for x, y in zip(enough[::2], enough[1::2], strict=True)), (percent, size, lost, cut)
+                assert max(len(left), len(right)) <= size + 40
+
+
+def test_sets_with_a_passage_in_common_are_no_candidates(spark):
+    rng = random.Random(9)
+    passage = " ".join(f"p{i}" for i in range(80))
+    rows = [(i, f"{passage} " + " ".join(f"w{rng.randrange(10**9)}" for _ in range(100))) for i in range(300)]
+    rows += [(1000 + i, text + " more") for i, text in rows[:5]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = jaccard.candidates(docs, 4, 85)
+    assert found.select("node").distinct().count() < 100
+    got = {r["doc_id"]: r["component_id"] for r in jaccard.similar_documents(docs, words=4, percent=85).collect()}
+    assert got == {key: key % 1000 if key >= 1000 else key for key, _ in rows}
+
+
+def test_common_signatures_across_batches():
+    rng = np.random.default_rng(4)
+    rows = sorted({(int(a), int(b)) for a, b in rng.integers(0, 12, (60, 2))} | {(20, 1)})
+    rows = sorted(rows + rows[::3])
+    owners = {a: {y for x, y in rows if x == a} for a, _ in rows}
+    for size in (1, 2, 3, 7, 100):
+        batches = [pa.RecordBatch.from_arrays([pa.array([r[0] for r in part]), pa.array([r[1] for r in part]), pa.array([0] * len(part), pa.int32())], names=["signature", "node", "kind"]) for part in (rows[i : i + size] for i in range(0, len(rows), size))]
+        got = [(r["signature"], r["node"]) for b in jaccard._common(iter(batches)) for r in b.to_pylist()]
+        assert got == sorted({r for r in rows if len(owners[r[0]]) > 1}), size
 
 
 def test_low_similarity_is_refused():
