@@ -221,25 +221,25 @@ def grid_marker_blocks(
     end. A start with no end below it opens a last block with a NULL end. Data rows are the block
     rows after ``head_rows`` and before the last ``tail_rows``.
     """
-    starts = cells.where((F.col("col") == start_col) & (F.col("text") == F.lit(start_text))).select(
-        *SHEET, "row", F.lit(1).alias("is_start")
+    is_start = (F.col("col") == start_col) & (F.col("text") == F.lit(start_text))
+    is_end = (F.col("col") == end_col) & (F.col("text") == F.lit(end_text))
+    marks = cells.where(is_start | is_end).groupBy(*SHEET, "row").agg(F.max(is_start).alias("starts"), F.max(is_end).alias("ends"))
+    # Going down a sheet, a row with only a start leaves a block open and a row with only an end leaves none open,
+    # whatever came before. A row with both ends an open block or opens one. So a row's state follows
+    # from the last row with one marker and the number of rows with both since then.
+    both = (F.col("starts") & F.col("ends")).cast("int")
+    down = Window.partitionBy(*SHEET).orderBy("row")
+    above = down.rowsBetween(Window.unboundedPreceding, -1)
+    marks = marks.withColumn("turns", F.sum(both).over(down))
+    single = F.when(F.col("starts") != F.col("ends"), F.struct(F.col("starts").alias("opened"), "turns"))
+    marks = marks.withColumns({"last": F.last(single, ignorenulls=True).over(above), "so_far": F.coalesce(F.max("turns").over(above), F.lit(0))})
+    turned = (F.col("so_far") - F.coalesce("last.turns", F.lit(0))) % 2 == 1
+    marks = marks.withColumn("inside", F.coalesce("last.opened", F.lit(False)) != turned)
+    opens, closes = F.col("starts") & ~F.col("inside"), F.col("ends") & F.col("inside")
+    marks = marks.withColumns({"opens": opens, "closes": closes}).withColumn("block_no", F.sum(F.col("opens").cast("int")).over(down))
+    blocks = marks.where("opens OR closes").groupBy(*SHEET, "block_no").agg(
+        F.max(F.when(F.col("opens"), F.col("row"))).alias("start_row"), F.max(F.when(F.col("closes"), F.col("row"))).alias("end_row")
     )
-    ends = cells.where((F.col("col") == end_col) & (F.col("text") == F.lit(end_text))).select(
-        *SHEET, "row", F.lit(0).alias("is_start")
-    )
-    marks = starts.unionByName(ends).distinct()
-    # Events in row order; an end sorts before a start of the same row, so "ends after a start"
-    # are strictly below it.
-    w = Window.partitionBy(*SHEET).orderBy("row", "is_start")
-    following = w.rowsBetween(1, Window.unboundedFollowing)
-    marks = marks.withColumn("next_end", F.min(F.when(F.col("is_start") == 0, F.col("row"))).over(following))
-    s = marks.where(F.col("is_start") == 1)
-    # A block runs from the first start below the last block's end to the next end, so starts with the same
-    # next end belong to one block, and a start on the row where a block ends opens none.
-    closing = s.where("next_end IS NOT NULL").select(*SHEET, F.col("next_end").alias("row")).distinct()
-    s = s.join(closing, [*SHEET, "row"], "left_anti")
-    blocks = s.groupBy(*SHEET, F.col("next_end").alias("end_row")).agg(F.min("row").alias("start_row"))
-    blocks = blocks.withColumn("block_no", F.row_number().over(Window.partitionBy(*SHEET).orderBy("start_row")))
     first = F.col("start_row") + head_rows
     last = F.col("end_row") - tail_rows
     ok = F.col("end_row").isNotNull() & (last >= first)

@@ -91,6 +91,26 @@ def test_marker_block_ends_where_another_start_stands(spark):
     assert [tuple(r) for r in GR.grid_marker_blocks(df).orderBy("block_no").select("start_row", "end_row").collect()] == [(1, 5), (8, 20)]
 
 
+def test_marker_blocks_equal_a_loop(spark):
+    rng, rows, expected = random.Random(11), [], []
+    for sheet in range(60):
+        marks = {r: rng.choice(["start", "end", "both", "both", "none"]) for r in range(1, rng.randint(2, 14))}
+        begun, number = None, 0
+        for row, kind in marks.items():
+            rows += [("h.xlsx", str(sheet), row, 1, "PAY PERIOD")] * (kind in ("start", "both")) + [("h.xlsx", str(sheet), row, 2, "TOTAL")] * (kind in ("end", "both"))
+            if begun is not None and kind in ("end", "both"):
+                number += 1
+                expected.append((str(sheet), number, begun, row))
+                begun = None
+            elif begun is None and kind in ("start", "both"):
+                begun = row
+        if begun is not None:
+            expected.append((str(sheet), number + 1, begun, None))
+    df = spark.createDataFrame([(*r, None, None, None) for r in rows], INPUT_SCHEMAS["sheet_cells"])
+    got = [tuple(r) for r in GR.grid_marker_blocks(df).select("sheet", "block_no", "start_row", "end_row").collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
+
+
 def test_promote_header(spark):
     df = cells(spark, {"s": ["A2", "B2", "A3", "B3", "C3", "A4"]})
     out = GR.grid_promote_header(df, 2).collect()
