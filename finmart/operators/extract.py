@@ -8,7 +8,7 @@ between files are handled by anchors found in the data (``grid_find``, ``grid_ta
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finmart.config import DEFAULT_SETTINGS, Settings
@@ -311,6 +311,30 @@ def history_candidates(cells: DataFrame) -> DataFrame:
     return out.withColumn("pay_period", label)
 
 
+def unterminated_blocks(cells: DataFrame) -> DataFrame:
+    """Pay-period blocks of yearly history workbooks that have no end marker before the next block begins.
+
+    A block is ``skipped`` when no end marker follows at all, so its hours are lost; else it is ``merged`` with
+    later periods, and their hours are filed under its own.
+    """
+    is_start = (F.col("col") == 1) & (F.col("text") == "PAY PERIOD")
+    is_end = (F.col("col") == 2) & (F.col("text") == "TOTAL")
+    marks = cells.where(is_start | is_end).groupBy(*SHEET, "row").agg(F.max(is_start).alias("starts"), F.max(is_end).alias("ends"))
+    below = Window.partitionBy(*SHEET).orderBy("row").rowsBetween(1, Window.unboundedFollowing)
+    marks = marks.withColumns({f"next_{m}": F.min(F.when(F.col(f"{m}s"), F.col("row"))).over(below) for m in ("start", "end")})
+    found = marks.where("starts AND (next_end IS NULL OR next_end > next_start)")
+    numbers = cells.where("col = 1 AND num IS NOT NULL").select(*SHEET, (F.col("row") - 1).alias("row"), F.col("num").cast("long").cast("string").alias("n"))
+    found = found.join(numbers, [*SHEET, "row"], "left")
+    year = F.nullif(F.regexp_extract("path", r"([0-9]{4})\.xlsx$", 1), F.lit(""))
+    return found.select(
+        *SHEET,
+        F.col("row").alias("start_row"),
+        F.concat(year, F.lit("-"), F.when(F.length("n") < 2, F.lpad("n", 2, "0")).otherwise(F.col("n"))).alias("pay_period"),
+        F.col("next_start").alias("next_start_row"),
+        F.when(F.col("next_end").isNull(), "skipped").otherwise("merged").alias("effect"),
+    )
+
+
 def period_candidates(cells: DataFrame, labels: DataFrame) -> DataFrame:
     """Data rows of per-period payroll workbooks, located from the ``Department Number`` header.
 

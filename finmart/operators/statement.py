@@ -102,17 +102,16 @@ def _money(df: DataFrame) -> DataFrame:
     return df.select(*[from_cents(c).alias(c) if c in AMOUNTS else F.col(c) for c in df.columns])
 
 
-def group_cells(ledger: DataFrame, index: GroupIndex) -> DataFrame:
-    """Ledger amounts in cents per (group_id, month, ledger_acct, category), repeats included.
-
-    Summing per department first keeps the fan-out to groups (every row goes to several
-    overlapping groups) after the first shuffle, on rows already reduced to the ledger's grain, and
-    spreads a department that books a large share of the ledger over its months and accounts.
-    """
+def dept_cells(ledger: DataFrame) -> DataFrame:
+    """Ledger amounts in cents per (dept_id, month, ledger_acct, category), repeats included."""
     led = ledger.select(
         "month", "ledger_acct", "dept_id", ledger_category().alias("category"), *[to_cents(a).alias(a) for a in AMOUNTS]
     )
-    per_dept = led.groupBy("dept_id", "month", "ledger_acct", "category").agg(*_amount_sums())
+    return led.groupBy("dept_id", "month", "ledger_acct", "category").agg(*_amount_sums())
+
+
+def cells_of_groups(per_dept: DataFrame, index: GroupIndex) -> DataFrame:
+    """Department cells summed per (group_id, month, ledger_acct, category)."""
     cells = fan_out(per_dept, index).groupBy("group_id", "month", "ledger_acct", "category").agg(*_amount_sums())
     # Every later step of a statement works within one (group, month) block; partitioning the
     # aggregated cells on that key once lets the line sums, ranks, totals and line numbers run
@@ -121,6 +120,16 @@ def group_cells(ledger: DataFrame, index: GroupIndex) -> DataFrame:
     return materialise(cells.repartition("group_id", "month"))
 
 
+def group_cells(ledger: DataFrame, index: GroupIndex) -> DataFrame:
+    """Ledger amounts in cents per (group_id, month, ledger_acct, category), repeats included.
+
+    Summing per department first keeps the fan-out to groups (every row goes to several
+    overlapping groups) after the first shuffle, on rows already reduced to the ledger's grain, and
+    spreads a department that books a large share of the ledger over its months and accounts.
+    """
+    return cells_of_groups(dept_cells(ledger), index)
+
+
 def statement_lines(cells: DataFrame, layout: DataFrame) -> DataFrame:
     """Lines of ``account``, ``category`` and ``wildcard`` rules that match ledger cells.
 
@@ -331,8 +340,8 @@ def unmapped_ledger_rows(ledger: DataFrame, layout: DataFrame) -> DataFrame:
     return out.select(*ledger.columns, "category")
 
 
-def statement_subtotals(statement: DataFrame) -> DataFrame:
-    """Roll amounts up the path tree within each (group, month) block.
+def statement_subtotals(statement: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Roll amounts up the path tree within each (group, month) block. Columns in ``keep`` stay as they are.
 
     A row's descendants are the rows whose hier starts with its hier followed by ``|``. A row with
     descendants shows the sum over its descendants that have none themselves; other rows keep their
@@ -347,7 +356,7 @@ def statement_subtotals(statement: DataFrame) -> DataFrame:
         F.size(parts) > 1,
         F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.array_join(F.slice(parts, 1, i), SEP)),
     ).otherwise(F.array().cast("array<string>"))
-    base = statement.select("group_id", "month", "line_no", "hier", *AMOUNTS, ancestors.alias("anc"))
+    base = statement.select("group_id", "month", "line_no", "hier", *keep, *AMOUNTS, ancestors.alias("anc"))
     exploded = base.select("group_id", "month", "hier", F.explode("anc").alias("anc"), *AMOUNTS)
     has_desc = exploded.select("group_id", "month", F.col("anc").alias("hier")).distinct()
     leaves = base.join(has_desc, ["group_id", "month", "hier"], "left_anti")
@@ -365,10 +374,27 @@ def statement_subtotals(statement: DataFrame) -> DataFrame:
         "hier",
         depth.cast("int").alias("depth"),
         (depth == 1).alias("is_key"),
+        *keep,
         *[F.coalesce(F.col(f"sub_{a}"), F.col(a)).cast(MONEY_SUM).alias(a) for a in AMOUNTS],
     )
 
 
+def statement_variance(statement: DataFrame) -> DataFrame:
+    """Actual less budget of every statement row, headers with the sums beneath them, in money and as a percentage of the budget.
+
+    A percentage is null where the budget is 0, and a negative budget turns its sign, as in the ledger workbooks.
+    """
+
+    def percent(part: str, whole: str) -> Column:
+        return F.when(F.col(whole) != 0, F.col(part).cast("double") / F.col(whole).cast("double") * 100)
+
+    rows = statement_subtotals(statement, ("kind", "label"))
+    rows = rows.withColumns({f"variance{x}": (F.col(f"actual{x}") - F.col(f"budget{x}")).cast(MONEY_SUM) for x in ("", "_ytd")})
+    rows = rows.withColumns({f"variance{x}_pct": percent(f"variance{x}", f"budget{x}") for x in ("", "_ytd")})
+    amounts = [f"{a}{x}" for x in ("", "_ytd") for a in ("actual", "budget", "variance")]
+    return rows.select("group_id", "month", "line_no", "kind", "hier", "label", *amounts[:3], "variance_pct", *amounts[3:], "variance_ytd_pct")
+
+
 def statement_measures(statement: DataFrame, settings) -> DataFrame:
     """Year-to-date revenue, expense and salary measures of statement rows, per (group_id, month)."""
 

@@ -37,14 +37,13 @@ def _shared(df: DataFrame) -> DataFrame:
 
 
 class ReportContext:
-    """``group`` limits every group-level table of the run to that one group."""
+    """``source`` is a data folder or its tables. ``group`` limits every group-level table of the run to that one group."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, group: str | None = None):
+    def __init__(self, spark: SparkSession, source: str | Tables, settings: Settings = DEFAULT_SETTINGS, group: str | None = None):
         self.spark = spark
         self.group = group
-        self.data_dir = data_dir
         self.settings = settings
-        self.t = Tables(spark, data_dir)
+        self.t = Tables.of(spark, source)
 
     @functools.cached_property
     def groups(self) -> G.GroupIndex:

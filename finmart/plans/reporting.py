@@ -15,6 +15,7 @@ from finmart.operators import kpi as KP
 from finmart.operators import metrics as ME
 from finmart.operators import months as MO
 from finmart.operators import paycal
+from finmart.operators import quality as QU
 from finmart.operators import reports as RE
 from finmart.operators import statement as ST
 from finmart.plans.context import ReportContext
@@ -81,6 +82,19 @@ def repeated_pay_period_supply(spark: SparkSession, data_dir: str, settings: Set
     return paycal.repeated_pay_period_supply(ctx.t.pay_period_hours, settings)
 
 
+def ledger_ytd_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Ledger lines whose supplied year-to-date amounts disagree with the months posted so far."""
+    return QU.ledger_ytd_check(_ctx(spark, data_dir, settings).t.ledger_lines)
+
+
+def missing_months(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The months that each cost center failed to report, per source, up to the last month that reports cover."""
+    ctx = _ctx(spark, data_dir, settings)
+    sources = {"volumes": ctx.t.stat_volumes, "uos": ctx.t.stat_uos, "hours": ctx.monthly_hours, "ledger": ctx.t.ledger_lines}
+    rows = [df.select(F.lit(name).alias("source"), "dept_id", "month") for name, df in sources.items()]
+    return QU.missing_months(functools.reduce(DataFrame.unionByName, rows), ctx.bounds[1])
+
+
 def attach_period_start(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Each pay-period label's calendar start and the rows whose own start is missing or differs."""
     ctx = _ctx(spark, data_dir, settings)
@@ -338,7 +352,7 @@ def department_report(
     """
     ctx = _ctx(spark, data_dir, settings)
     root = report_root or fresh_dir(spark, "department-report")
-    version = SN.new_version()
+    version = SN.new_version(spark, root)
     statement = ST.income_statement(ctx.cells, ctx.layout, ctx.layout_rows)
     history = ME.hours_history(ctx.monthly_hours, ctx.groups)
     month = ctx.group_hours.where(ME.in_spine(F.col("month"), ctx.bounds))

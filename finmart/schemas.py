@@ -108,6 +108,8 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
         ("modified", TS, True),
     ),
 }
+# Cells of workbooks that arrive later: new versions of files, and late files.
+INPUT_SCHEMAS["sheet_updates"] = INPUT_SCHEMAS["sheet_cells"]
 
 # Snapshot tables written by the ingest and warehouse jobs, with their NOT NULL columns.
 SNAPSHOT_SCHEMAS: dict[str, T.StructType] = {

@@ -29,3 +29,8 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | Tables) -> Tables:
+        """The tables of a data folder; tables that are given as such stay as they are."""
+        return source if isinstance(source, Tables) else cls(spark, source)

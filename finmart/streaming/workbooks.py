@@ -1,12 +1,9 @@
-"""Workbook ingest as files arrive, keeping the seven snapshot tables current.
+"""Workbook ingest as files arrive, keeping the snapshot tables current.
 
-The stream delivers the cells of whole files. Every extractor's output depends only on one file's
-cells and the dimension tables, so each micro-batch extracts just the arriving files and writes
-their rows under a per-file partition (``file_id``) of each table, replacing that file's earlier
-contribution. A file table records the modification time taken for each path; a file arriving
-again with a later time replaces the old rows, an older copy is ignored, and readers keep only
-rows of the recorded versions. The monthly ``hours`` table is an aggregate over all pay-period
-rows, so it is rebuilt from the published pay-period table after each batch.
+The stream delivers the cells of whole files. Each micro-batch publishes a new version of the snapshot, with the
+arriving files' rows in place of those files' earlier ones. A version's manifest is written last and says
+which batch it came from. So a batch that was stopped before that has changed nothing and is done again, and one that
+was stopped after it is left alone.
 """
 
 from __future__ import annotations
@@ -16,32 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from finmart.config import DEFAULT_SETTINGS, Settings
-from finmart.operators import paycal
-from finmart.plans.snapshots import NOT_NULL
-from finmart.plans.workbooks import WorkbookInputs
-from finmart.schemas import SNAPSHOT_SCHEMAS, SNAPSHOT_TABLES
-from finmart.sources import files as FI
+from finmart.plans.snapshots import newer_files, publish_files
+from finmart.schemas import SNAPSHOT_TABLES
+from finmart.session import stored
 from finmart.sources import snapshot as SN
-from finmart.streaming.ledger import _path_exists
-from finmart.streaming.sinks import epoch_dir, publish_epoch, read_latest_epoch
-
-def _file_id(path_col: str = "path"):
-    return F.xxhash64(F.col(path_col))
-
-
-def _extracted(cells: DataFrame, aliases: DataFrame, departments: DataFrame, settings: Settings) -> dict[str, DataFrame]:
-    w = WorkbookInputs.from_frames(cells, aliases, departments, settings)
-    vols = w.volumes()
-    return {
-        "volumes": vols.where(F.col("kind") == "volume").select(
-            "path", "dept_id", "dept_name", "month", "volume", "unit"
-        ),
-        "uos": vols.where(F.col("kind") == "uos").select("path", "dept_id", "dept_name", "month", "volume", "unit"),
-        "budget": w.budget(),
-        "contracted_hours": w.contracted().drop("cutoff_date"),
-        "ledger": w.ledger(),
-        "hours_by_pay_period": w.hours().unionByName(w.hours_history()),
-    }
+from finmart.streaming.sinks import published
 
 
 def ingest_batch_writer(aliases: DataFrame, departments: DataFrame, root: str, settings: Settings = DEFAULT_SETTINGS):
@@ -49,60 +25,22 @@ def ingest_batch_writer(aliases: DataFrame, departments: DataFrame, root: str, s
 
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        files_dir = f"{root}/files"
-        arrived = FI.kept_cells(batch)
-        latest = arrived.groupBy("path").agg(F.max("modified").alias("modified"))
-        if _path_exists(spark, files_dir):
-            taken = spark.read.parquet(files_dir).select("path", F.col("modified").alias("taken"))
-            latest = latest.join(taken, "path", "left").where(
-                F.col("taken").isNull() | (F.col("modified") > F.col("taken"))
-            ).drop("taken")
-        latest = latest.checkpoint()
-        cells = arrived.join(latest, ["path", "modified"], "left_semi").checkpoint()
-        if latest.isEmpty():
+        if published(spark, root)["batch"] >= epoch:
             return
-        for name, df in _extracted(cells, aliases, departments, settings).items():
-            good, bad = SN.split_not_null(df, NOT_NULL[name])
-            stamped = good.join(latest, "path").withColumn("file_id", _file_id())
-            stamped.write.mode("overwrite").partitionBy("file_id").parquet(f"{root}/{name}")
-            q = bad.select(F.lit(name).alias("table_name"), "path", F.to_json(F.struct(*bad.columns)).alias("row"))
-            q.join(latest, "path").withColumn("file_id", _file_id()).write.mode("overwrite").partitionBy(
-                "table_name", "file_id"
-            ).parquet(f"{root}/quarantine")
-        sources = latest.withColumn("file_id", _file_id())
-        sources.write.mode("overwrite").partitionBy("file_id").parquet(files_dir)
-        hours_rows = current_table(spark, root, "hours_by_pay_period")
-        hours = paycal.prorate_hours(hours_rows, settings)
-        good, _ = SN.split_not_null(hours, NOT_NULL["hours"])
-        good.write.mode("overwrite").parquet(epoch_dir(f"{root}/hours", epoch))
-        publish_epoch(spark, f"{root}/hours", epoch)
+        base = SN.Snapshot.latest(spark, root)
+        arrived = stored(newer_files(batch, base), "arrived-workbooks")
+        if not arrived.isEmpty():
+            publish_files(spark, arrived, aliases, departments, root, settings, base, {"batch": epoch})
 
     return run
 
 
-def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Rows of one published table, keeping only each file's currently taken version."""
-    if name == "hours":
-        return read_latest_epoch(spark, f"{root}/hours", SNAPSHOT_SCHEMAS["hours"])
-    if not _path_exists(spark, f"{root}/{name}"):
-        return None
-    files = spark.read.parquet(f"{root}/files").select("file_id", "path", "modified")
-    rows = spark.read.parquet(f"{root}/{name}")
-    return rows.join(files, ["file_id", "path", "modified"], "left_semi").drop("file_id", "modified")
-
-
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
-    """``(table_name, row_count)`` of the seven published tables."""
-    out = None
-    for name in SNAPSHOT_TABLES:
-        t = current_table(spark, root, name)
-        if t is None:
-            part = spark.range(1).select(F.lit(name).alias("table_name"), F.lit(0).cast("long").alias("row_count"))
-        else:
-            part = t.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """``(table_name, row_count)`` of the seven published tables; all 0 before the first file."""
+    version = SN.latest_version(spark, root)
+    if version is not None:
+        return SN.manifest_counts(spark, root, version)
+    return spark.createDataFrame([(t,) for t in SNAPSHOT_TABLES], "table_name string").withColumn("row_count", F.lit(0).cast("long"))
 
 
 def start_workbook_ingest(

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = (
     "departments", "dept_aliases", "dept_groups", "stmt_layout", "ledger_lines", "pay_period_hours",
-    "stat_volumes", "stat_uos", "dept_budgets", "contract_hours", "fte_requests", "sheet_cells",
+    "stat_volumes", "stat_uos", "dept_budgets", "contract_hours", "fte_requests", "sheet_cells", "sheet_updates",
 )
 
 

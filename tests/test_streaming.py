@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,11 +14,13 @@ from finmart.operators import statement as ST
 from finmart.plans import statements
 from finmart.plans.snapshots import ingest_cells
 from finmart.schemas import INPUT_SCHEMAS, SNAPSHOT_TABLES
+from finmart.sources import snapshot as SN
 from finmart.sources.tables import Tables
 from finmart.streaming import ledger as SL
 from finmart.streaming import payroll as SP
 from finmart.streaming import workbooks as SW
 from finmart.streaming.sinks import read_latest_epoch
+from tests import worked_example as W
 from tests.compare import assert_same_rows
 
 
@@ -76,3 +81,47 @@ def test_workbook_stream_equals_batch_ingest(spark, small_dir, tmp_path):
     batch = {r["table_name"]: r["row_count"] for r in ingest_cells(spark, cells, t.dept_aliases, t.departments, f"{base}/batch").collect()}
     assert set(streamed) == set(SNAPSHOT_TABLES)
     assert streamed == batch
+
+
+def test_ledger_stream_survives_stops_and_new_groups(spark, tmp_path, monkeypatch):
+    class Stopped(Exception):
+        pass
+
+    def index_of(pairs):
+        return G.flatten_groups(spark.createDataFrame(pairs, INPUT_SCHEMAS["dept_groups"]))
+
+    ledger = [spark.createDataFrame(rows, INPUT_SCHEMAS["ledger_lines"]) for rows in (W.LEDGER[:4], [(dt.date(2023, 5, 1), *W.LEDGER[4][1:])], W.LEDGER[2:])]
+    layout = spark.createDataFrame(W.LAYOUT, INPUT_SCHEMAS["stmt_layout"])
+    layout_rows, index, root = ST.read_layout(layout), index_of(W.GROUPS), str(tmp_path)
+
+    def expect(rows, index):
+        want = ST.income_statement(ST.group_cells(rows, index), layout, layout_rows)
+        got = SL.read_statements(spark, root)
+        assert_same_rows(got.columns, got.collect(), want.columns, want.collect(), "ledger stream")
+
+    writer = SL.StatementPublisher(index, layout, layout_rows, root)
+    writer.write_batch(ST.dept_cells(ledger[0].union(ledger[1])), 0)
+    so_far = ledger[0].union(ledger[1]).union(ledger[2])
+    changed = ST.dept_cells(so_far).where("month = '2023-06-01'")
+    for stop_at in ("cells", "statement", "manifest"):
+        with monkeypatch.context() as patch:
+
+            def write_table(df, path, *args, stop_at=stop_at, write=SN.write_table, **kwargs):
+                if f"/{stop_at}/" in path:
+                    raise Stopped
+                return write(df, path, *args, **kwargs)
+
+            def write_manifest(*args):
+                raise Stopped
+
+            patch.setattr(SN, "write_table", write_table)
+            patch.setattr(SN, "write_manifest", write_manifest)
+            with pytest.raises(Stopped):
+                writer.write_batch(changed, 1)
+        expect(ledger[0].union(ledger[1]), index)
+    for _ in range(2):  # the second time as after a stop behind the manifest
+        writer.write_batch(changed, 1)
+        expect(so_far, index)
+    other = index_of([("H", "CC_B")])
+    SL.StatementPublisher(other, layout, layout_rows, root).catch_up(spark)
+    expect(so_far, other)
