@@ -59,23 +59,28 @@ def byte_set(*spans: tuple[int, int]) -> np.ndarray:
     return table
 
 
-def text_pieces(column: pa.Array, limit: int, breaks: np.ndarray) -> Iterator[Block]:
-    """Blocks of about ``limit`` bytes in which a longer text comes as several pieces, one a block, each cut after one of ``breaks``.
+def pieces(block: Block, limit: int, breaks: np.ndarray) -> Iterator[Block]:
+    """A block with one text of more than ``limit`` bytes as several, each cut after one of ``breaks``; any other block as it is.
 
     All pieces of a text have its row as ``first``. Only a stretch without a break can make a piece longer.
     """
+    at, end = 0, len(block.data)
+    while end - at > limit and block.texts == 1:
+        to = at + limit
+        while to < end and not (cut := np.flatnonzero(breaks[block.data[at:to]])).size:
+            to = min(2 * to - at, end)
+        if to == end:
+            break
+        to = at + int(cut[-1]) + 1
+        yield Block(block.first, block.data[at:to], np.array([0, to - at]))
+        at = to
+    yield Block(block.first, block.data[at:], np.array([0, end - at])) if at else block
+
+
+def text_pieces(column: pa.Array, limit: int, breaks: np.ndarray) -> Iterator[Block]:
+    """``text_blocks`` with longer texts in pieces."""
     for block in text_blocks(column, limit):
-        at, end = 0, len(block.data)
-        while end - at > limit:
-            to = at + limit
-            while to < end and not (cut := np.flatnonzero(breaks[block.data[at:to]])).size:
-                to = min(2 * to - at, end)
-            if to == end:
-                break
-            to = at + int(cut[-1]) + 1
-            yield Block(block.first, block.data[at:to], np.array([0, to - at]))
-            at = to
-        yield Block(block.first, block.data[at:], np.array([0, end - at])) if at else block
+        yield from pieces(block, limit, breaks)
 
 
 SPACES = byte_set((0x20, 0x20), (0x09, 0x0D))

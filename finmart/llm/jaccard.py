@@ -326,3 +326,19 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     names = least.select("node", "root").join(least.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
     out = sizes.join(names, "node", "left")
     return out.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """Of each group of ``similar_documents`` the row with the smallest key; a null key is larger than any other.
+
+    Rows with equal key and text count as one document, of which one row stays. Documents without words all stay. Only the
+    texts of groups are shuffled for it.
+    """
+    member = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("content"))
+    named = docs.withColumn("_member", member)
+    groups = similar_documents(named.select("_member", F.col(text).alias("text")), key="_member", **options)
+    found = groups.groupBy("_member").agg(F.first("component_id").alias("kept"), F.count("*").alias("rows"))
+    found = stored(found.where("_member <> kept OR rows > 1").select("_member", (F.col("_member") == F.col("kept")).alias("_repeated")), "similar-documents")
+    single = named.join(found, "_member", "left_anti")
+    repeated = named.join(found.where("_repeated"), "_member", "left_semi").dropDuplicates(["_member"])
+    return single.unionByName(repeated).select(*docs.columns)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.blocks import BLOCK_BYTES, Block, text_blocks, word_spans
+from finmart.llm.blocks import BLOCK_BYTES, Block, byte_set, pieces, text_blocks, word_spans
 from finmart.llm.grams import BLANK, BREAKS, gram_counts, packed_grams
 
 ORDER = 4
@@ -18,11 +18,13 @@ UNSEEN = np.iinfo(np.int64).max
 SWITCH_PENALTY = 14.0
 UNKNOWN = "und"
 LEAST_SHARE = 0.002
+SAMPLE_ROWS = 10_000
 
 # First bytes of the characters of a script's range in UTF-8: Latin (ASCII letters count as Latin),
 # Greek, Cyrillic, Armenian and Hebrew, Arabic and Syriac, scripts of India and South-East Asia,
 # Georgian to Khmer, Japanese and Chinese, Korean, characters beyond the basic plane.
 SCRIPT_RANGES = ((0xC2, 0xCC), (0xCD, 0xCF), (0xD0, 0xD4), (0xD5, 0xD7), (0xD8, 0xDF), (0xE0, 0xE0), (0xE1, 0xE1), (0xE2, 0xE9), (0xEA, 0xEE), (0xEF, 0xF4))
+LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A))
 _SCRIPT = np.zeros(256, np.int8)
 for _i, (_low, _high) in enumerate(SCRIPT_RANGES):
     _SCRIPT[_low : _high + 1] = _i
@@ -67,10 +69,19 @@ class LanguageModel:
     writes: np.ndarray
 
     def word_scores(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Starts, ends and log-likelihoods by language of all words, and where each text's words begin.
-
-        A language that isn't written in a word's script is no candidate for it, unless none is.
-        """
+        """Starts, ends and log-likelihoods by language of all words, and where each text's words begin. Long texts are scored in pieces."""
+        parts, at = [], 0
+        for piece in pieces(block, BLOCK_BYTES, BREAKS):
+            starts, ends, scores, bounds = self._piece_scores(piece)
+            if len(piece.data) == len(block.data):
+                return starts, ends, scores, bounds
+            parts.append((starts + at, ends + at, scores))
+            at += len(piece.data)
+        starts, ends, scores = (np.concatenate(x) for x in zip(*parts, strict=True))
+        return starts, ends, scores, np.array([0, len(starts)])
+
+    def _piece_scores(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """As ``word_scores``. A language that isn't written in a word's script is no candidate for it, unless none is."""
         grams = packed_grams(block, ORDER)
         row = np.searchsorted(self.grams, grams)
         row[self.grams[row] != grams] = len(self.grams) - 1
@@ -93,15 +104,13 @@ class LanguageModel:
             return names, shares, spans
         for block in text_blocks(column, max(1, BLOCK_BYTES // len(self.languages))):
             starts, ends, scores, at = self.word_scores(block)
-            letter = np.zeros(len(block.data) + 1, np.int64)
-            np.cumsum((block.data >= 0x80) | ((block.data | 0x20) >= 0x61) & ((block.data | 0x20) <= 0x7A), out=letter[1:])
-            plain = np.zeros(len(block.data) + 1, np.int64)
-            np.cumsum(((block.data | 0x20) >= 0x61) & ((block.data | 0x20) <= 0x7A), out=plain[1:])
+            letter = np.zeros(len(block.data) + 1, np.int32)
+            np.cumsum(LETTERS[block.data] | (block.data >= 0x80), out=letter[1:])
             for i in range(block.texts):
                 low, high = block.bounds[i], block.bounds[i + 1]
                 if at[i] == at[i + 1] or letter[high] == letter[low]:
                     continue
-                if plain[high] == plain[low] and not any(c.isalpha() for c in block.data[low:high].tobytes().decode()):
+                if not LETTERS[block.data[low:high]].any() and not any(c.isalpha() for c in block.data[low:high].tobytes().decode()):
                     continue
                 s, e = starts[at[i] : at[i + 1]], ends[at[i] : at[i + 1]]
                 path = best_path(scores[at[i] : at[i + 1]])
@@ -114,14 +123,21 @@ class LanguageModel:
         return names, shares, spans
 
 
-def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Count the n-grams of every row with a text and a language; what comes to the driver is one count for each n-gram of a language."""
+def train(docs: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
+    """Count the n-grams of a sample of about ``sample_rows`` texts of each language, all of them if it has no more.
+
+    What comes to the driver, and from there to the tasks, is one count for each n-gram of a language in the sample. It
+    is drawn by a hash of the text, so it is the same in every run.
+    """
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
+    found = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    languages = sorted(found)
     if not languages:
         return LanguageModel([], np.array([UNSEEN]), np.zeros((1, 0), np.float32), np.zeros((0, len(SCRIPT_RANGES)), bool))
     number = F.array_position(F.array(*[F.lit(x) for x in languages]), F.col("lang")) - 1
-    found = gram_counts(rows.withColumn("number", number), "text", "number", ORDER).toArrow()
+    share = F.element_at(F.array(*[F.lit(min(1.0, sample_rows / found[x])) for x in languages]), F.col("number").cast("int") + 1)
+    rows = rows.withColumn("number", number).where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    found = gram_counts(rows, "text", "number", ORDER).toArrow()
     label, grams, n = (found[c].to_numpy() for c in ("label", "gram", "n"))
     known, row = np.unique(grams, return_inverse=True)
     table = np.zeros((len(known) + 1, len(languages)))

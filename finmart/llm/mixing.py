@@ -56,7 +56,9 @@ def mix(docs: DataFrame, source: str = "source", size: str = "size", key: str =
     parts = parts.join(chosen.withColumnRenamed("origin", "_origin"), "_origin").withColumn("_each", each)
     along = Window.partitionBy("_origin").orderBy("_band", "_spread").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.pmod(F.xxhash64(F.lit(seed), "_origin"), F.lit(UNIT))
-    parts = parts.withColumn("_before", offset + F.coalesce(F.sum(F.col("_rows") * F.col("_each")).over(along), F.lit(0))).drop("_rows")
+    # Only the part of a sum within its last whole number matters, so sums stay small however many documents there are.
+    rest = F.pmod(F.col("_rows") * F.col("_each"), F.lit(UNIT))
+    parts = parts.withColumn("_before", F.pmod(offset + F.coalesce(F.sum(rest).over(along), F.lit(0)), F.lit(UNIT))).drop("_rows")
     place = F.row_number().over(Window.partitionBy("_origin", "_band", "_spread").orderBy(size, key))
     found = rows.withColumn("_place", place).join(parts, ["_origin", "_band", "_spread"])
     found = found.withColumn("copies", F.expr(f"(_before + _each * _place) div {UNIT} - (_before + _each * (_place - 1)) div {UNIT}"))

@@ -92,13 +92,14 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     sorted strings, of items with an occurrence; ``near_items`` of those whose rarest terms stand close
     together, exactly in place or not. Null and empty texts have no words; every row stays.
     """
-    clash = [c for c in ("n_words", "n_hit", "items", "near_items", "doc") if c in docs.columns]
-    docs = docs.drop(*clash).withColumn("doc", F.xxhash64(key, text))
+    clash = [c for c in ("n_words", "n_hit", "items", "near_items") if c in docs.columns]
+    docs = docs.drop(*clash)
+    name = F.xxhash64(key, text)
     places = item_words(items, item, item_text)
     terms = places.select("term").distinct().withColumn("term_id", F.xxhash64("term"))
     terms = stored(terms, "benchmark-terms")
     places = stored(places.join(terms, "term"), "benchmark-words")
-    index = stored(positional_index(docs, terms, text), "positional-index")
+    index = stored(positional_index(docs.select(name.alias("doc"), F.col(text).alias("text")), terms, "text"), "positional-index")
     counts = index.groupBy("term_id").agg(F.count("*").alias("n"))
     rare = stored(rarest_terms(places, counts, window), "rarest-terms")
     candidates = stored(aligned(index, rare), "phrase-candidates")
@@ -110,6 +111,7 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     if slop:
         near = aligned(index, rare, slop).join(names, "text_id").select("doc", "item").distinct()
         hits = hits.join(near.groupBy("doc").agg(F.array_sort(F.collect_list("item")).alias("near_items")), "doc", "full")
-    out = docs.withColumn("n_words", F.size(words(F.col(text))).cast("long")).join(stored(hits, "document-hits"), "doc", "left").drop("doc")
+    hits = stored(hits.withColumnRenamed("doc", "_doc"), "document-hits")
+    out = docs.withColumns({"n_words": F.size(words(F.col(text))).cast("long"), "_doc": name}).join(hits, "_doc", "left").drop("_doc")
     none = F.expr("CAST(array() AS array<string>)")
     return out.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"), **{c: F.coalesce(c, none) for c in ("items", "near_items") if c in out.columns}})

@@ -37,6 +37,10 @@ def test_odd_texts_and_no_labels(spark):
     for found in (toxic, good):
         assert found.count() == len(rows) and found.where("score BETWEEN 0 AND 1").count() == len(rows)
     assert {r["lang_pred"] for r in language.identify(docs, language.train(none)).collect()} == {"und"}
+    empty = none.where("false")
+    assert toxicity.score(empty, toxicity.train(empty, empty, label="label")).count() == 0
+    assert quality.score(empty, quality.train(empty, empty, label="label")).count() == 0
+    assert language.identify(empty, language.train(empty)).count() == 0
 
 
 def plain_chances(counts):
@@ -90,6 +94,15 @@ def test_spans_of_mixed_languages(spark):
     assert [s["lang"] for s in got[4]["spans"]] == ["de", "el"]
 
 
+def test_long_texts_score_as_short_ones(spark, monkeypatch):
+    english, german = "the cat and the dog sat on the mat ", "der hund und die katze sind auf dem tisch "
+    model = language.train(spark.createDataFrame([(english, "en"), (german, "de")] * 3, "text string, lang string"))
+    texts = pa.array([english * 30 + german * 50, german, "", english * 9 + "x" * 900])
+    whole = model.label(texts)
+    monkeypatch.setattr(language, "BLOCK_BYTES", 100)
+    assert model.label(texts) == whole
+
+
 def test_each_ngram_has_its_own_counts(spark):
     # The two words are made up; as numbers, their last n-grams differ by a multiple of 2**17 - 1.
     model = language.train(spark.createDataFrame([("abfh", "x"), ("cdeg", "y")], "text string, lang string"))

@@ -65,7 +65,8 @@ def test_benchmark_passages_equal_brute_force(spark):
         for k in range(max(0, len(w) - min(4, len(w)) + 1) if w else 0):
             windows[tuple(w[k : k + 4])].add(str(i))
     docs = spark.createDataFrame(rows, SCHEMA)
-    found = phrases.find_passages(docs, spark.createDataFrame(items, "item_id long, text string"), window=4)
+    found = phrases.find_passages(docs.withColumn("doc", F.lit("own")), spark.createDataFrame(items, "item_id long, text string"), window=4)
+    assert found.columns == ["doc_id", "text", "n_tokens", "doc", "n_words", "n_hit", "items"]
     got = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in found.collect()}
     assert found.count() == len(rows)
     for d, text, _ in rows:
@@ -169,6 +170,13 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert mixing.taken(mixed).count() == sum(r["copies"] for r in got)
 
 
+def test_copies_come_from_whole_numbers_along_the_source(spark):
+    # Documents of one size and key hash band are taken evenly: expected copies are 1.5 each, so 1 or 2 in turn.
+    docs = spark.createDataFrame([(i, "a", 10) for i in range(400)], "doc_id long, source string, size long")
+    copies = [r["copies"] for r in mixing.mix(docs).collect()]
+    assert set(copies) == {1, 2} and abs(sum(copies) - 600) <= 1
+
+
 def test_targets_stop_and_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000)], "origin string, size long")
     got = {r["origin"]: r["target"] for r in mixing.source_targets(sizes).collect()}
@@ -182,3 +190,4 @@ def test_no_rows(spark):
     assert phrases.find_passages(none, none).count() == 0
     assert lines.drop_shared_lines(none).count() == 0
     assert mixing.mix(none).count() == 0
+    assert tokens.count_tokens(none, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).count() == 0
