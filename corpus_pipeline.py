@@ -15,43 +15,43 @@ from finmart.session import stored
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality network, fitted on the labelled ones, doesn't reject."""
+    """Documents that the quality network, fitted on the labelled ones, doesn't reject. Null and empty texts are scored as no bytes."""
     network = quality.train(docs, read(spark, sf_dir, "labels"))
     scored = quality.score(docs.withColumn("_text", F.col("text")), network, text="_text", into="_quality")
     return scored.where("_quality >= 0.5").select(*docs.columns)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of earlier ones; those that have nothing left go."""
+    """Documents without passages of earlier ones; those that have nothing left go. Texts that were null or empty before stay."""
     cleaned = lines.drop_shared_lines(docs)
-    emptied = (F.size("removed_lines") > 0) & (F.trim("text") == "")
-    return cleaned.where(~F.coalesce(emptied, F.lit(False))).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    emptied = (F.size("removed_lines") > 0) & ~F.col("text").rlike(lines.WORD)
+    kept = cleaned.where(~F.coalesce(emptied, F.lit(False)))
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents the one with the smallest id; a null id is larger than any other.
-
-    Rows with equal id and text count as one document, of which one row stays. Only their texts are shuffled for it.
-    """
-    member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
-    docs = docs.withColumn("_member", member)
-    groups = jaccard.similar_documents(docs.select("_member", "text"), key="_member")
-    found = groups.groupBy("_member").agg(F.first("component_id").alias("kept"), F.count("*").alias("rows"))
-    found = stored(found.where("_member <> kept OR rows > 1").select("_member", (F.col("_member") == F.col("kept")).alias("_repeated")), "similar-documents")
-    single = docs.join(found, "_member", "left_anti")
-    repeated = docs.join(found.where("_repeated"), "_member", "left_semi").dropDuplicates(["_member"])
-    return single.unionByName(repeated).drop("_member")
+    """Of each group of similar documents the one with the smallest id. Documents without words all stay."""
+    return jaccard.one_of_each(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark item."""
-    return phrases.find_passages(docs, read(spark, sf_dir, "benchmark")).where("n_hit = 0").select(*docs.columns)
+    """Documents without a passage of a benchmark item. Those without words have none and stay."""
+    # Columns with the names of new ones step aside.
+    aside = {c: f"_{c}" for c in ("n_words", "n_hit", "items") if c in docs.columns}
+    found = phrases.find_passages(docs.withColumnsRenamed(aside), read(spark, sf_dir, "benchmark"))
+    return found.where("n_hit = 0").select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: each document as often as its source's target weight takes it."""
-    sized = docs.withColumn("size", mixing.word_count("text"))
-    return mixing.taken(mixing.mix(sized)).select(*docs.columns, "copy")
+    """The training mix: each document as often as its source's target weight takes it.
+
+    A null source is a source of its own. Documents without words add nothing to a target and are taken like others of their source.
+    """
+    whole = F.struct(*docs.columns).alias("document")
+    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("size"), whole)
+    return mixing.taken(mixing.mix(sized)).select("document.*", "copy")
 
 
 STAGES = [
