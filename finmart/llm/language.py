@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,17 +46,18 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     rise[1:] -= low[:-1]
     if rise.max() <= penalty / 2:
         return np.full(n, single)
-    came, total = np.empty((n, kinds), np.int32), np.zeros(kinds)
-    for i in range(n):
-        top = int(total.argmax())
-        stay = total >= total[top] - penalty
-        came[i] = np.where(stay, np.arange(kinds), top)
-        total = np.where(stay, total, total[top] - penalty) + scores[i]
+    # A step has few numbers, for which plain Python is faster than an array.
+    came, total = array("i"), [0.0] * kinds
+    for row in scores.tolist():
+        best = max(total)
+        top, least = total.index(best), best - penalty
+        came.extend([k if x >= least else top for k, x in enumerate(total)])
+        total = [(x if x >= least else least) + y for x, y in zip(total, row, strict=True)]
     path = np.empty(n, np.int64)
-    at = int(total.argmax())
+    at = total.index(max(total))
     for i in range(n - 1, -1, -1):
         path[i] = at
-        at = came[i, at]
+        at = came[i * kinds + at]
     return path
 
 
