@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finmart.llm.blocks import Block, span_hashes, text_blocks, word_spans
+from finmart.llm.blocks import BLOCK_BYTES, Block, span_hashes, text_blocks, word_spans
 
 CHANNELS = 8
 STRIDE = 4
@@ -80,7 +80,7 @@ class QualityNetwork:
 
     def probability(self, column: pa.Array) -> np.ndarray:
         found = np.empty(len(column))
-        for block in text_blocks(column):
+        for block in text_blocks(column, BLOCK_BYTES // 8):  # the values of all filters take many times the text's size
             _, top = self.pooled(*chunk_bytes(block))
             z = np.maximum(top + self.bias, 0) @ self.top + self.offset
             found[block.first : block.first + block.texts] = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
