@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from finmart.plans import reporting, statements
+from finmart.plans import statements
 from finmart.plans.context import ReportContext
 from finmart.session import shared_dir
 from tests import worked_example as W
@@ -38,3 +38,8 @@ def stored_by(spark, context, monkeypatch):
 
 def test_income_statement_is_not_stored(stored_by):
     assert not stored_by(statements.income_statement)
+
+
+def test_measures_read_each_department_once(context):
+    # Both departments are in two groups; their statements are made once, not for each group.
+    assert {r["group_id"] for r in context.kpi_statement.collect()} == {"CC_A", "CC_B"}
