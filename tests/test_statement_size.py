@@ -6,9 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from finmart import session
 from finmart.plans import statements
 from finmart.plans.context import ReportContext
-from finmart.session import shared_dir
 from tests import worked_example as W
 from tests.tables import write_tables
 
@@ -21,12 +21,14 @@ def context(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def stored_by(spark, context, monkeypatch):
-    """The files that a job leaves in the shared folder."""
+def stored_by(spark, context, monkeypatch, tmp_path):
+    """The files that a job leaves as stored tables or checkpoints, in folders that no other session writes to."""
     monkeypatch.setattr(statements, "ReportContext", lambda *_: context)
+    monkeypatch.setattr(session, "shared_dir", lambda _: str(tmp_path))
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
 
     def files():
-        return {p for p in Path(shared_dir(spark).removeprefix("file:")).rglob("*") if p.is_file()}
+        return {p for folder in (tmp_path, checkpoints) for p in folder.rglob("*") if p.is_file()}
 
     def run(job):
         before = files()
