@@ -42,6 +42,20 @@ def test_income_statement_is_not_stored(stored_by):
     assert not stored_by(statements.income_statement)
 
 
+@pytest.mark.parametrize("job", [statements.statement_subtotals])
+def test_rolled_up_statements_are_not_stored(stored_by, job):
+    assert not stored_by(job)
+
+
+def test_subtotals_of_a_category_above_another(spark, tmp_path):
+    tables = W.tables()
+    tables["ledger_lines"] = [*tables["ledger_lines"], W._ledger("CC_A", "60221", "Agency|Night", "", "30", "0")]
+    rows = statements.statement_subtotals(spark, write_tables(spark, str(tmp_path), **tables), W.SETTINGS).where("group_id = 'G'").collect()
+    actual = {r["hier"]: int(r["actual"]) for r in rows}
+    assert actual["Expenses|Salaries|60221|60221-Agency"] == actual["Expenses|Salaries|60221"] == 30
+    assert actual["Expenses|Salaries"] == 630
+
+
 def test_measures_read_each_department_once(context):
     # Both departments are in two groups; their statements are made once, not for each group.
     assert {r["group_id"] for r in context.kpi_statement.collect()} == {"CC_A", "CC_B"}
