@@ -42,7 +42,7 @@ def test_income_statement_is_not_stored(stored_by):
     assert not stored_by(statements.income_statement)
 
 
-@pytest.mark.parametrize("job", [statements.statement_subtotals])
+@pytest.mark.parametrize("job", [statements.statement_subtotals, statements.statement_variance])
 def test_rolled_up_statements_are_not_stored(stored_by, job):
     assert not stored_by(job)
 
