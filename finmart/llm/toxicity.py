@@ -6,8 +6,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,10 @@ from finmart.session import stored
 ORDER = 8
 DISCOUNT = 0.75
 ALPHABET = 256
-SAMPLE_ROWS = 4_000
-# The curve is fitted on margins by models that haven't seen the text: each part of the sample is scored by the others.
+# The curve is fitted on margins by models that haven't seen the text: each part of the texts is scored by the others.
 PARTS = 4
+# Texts whose margins are equal to so many digits are one point of the curve, with their number as its weight.
+MARGIN_DIGITS = 3
 # A word's log-likelihoods are divided by its length, and by no less than this many bytes.
 SHORTEST = 8
 TOP_WORDS = 3
@@ -128,47 +130,42 @@ def _calibrated(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     return float(w[0]), float(w[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit the models on a sample of labelled texts (1 toxic, 0 ordinary), ``rows`` of each label at most, drawn by a hash of the key.
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """Fit the models on all labelled texts (1 toxic, 0 ordinary).
 
-    Every n-gram of these texts is kept; their counts go to the driver, not the texts. For the curve from margins to
-    probabilities each text is scored by models of the other parts of the sample, and labels weigh as they do among all
-    labelled rows. The models themselves are those of all parts. Without texts of both labels every text scores the same.
+    Spark counts every n-gram of these texts. The driver gets one row for each distinct n-gram, so what it holds grows with
+    the words of the corpus, not with its texts. For the curve from margins to probabilities each text is scored by models of
+    the other parts. Without texts of both labels every text scores the same.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).cast("long").alias("label"))
-    drawn = None
-    for y in (0, 1):
-        part = known.where(F.col("label") == y).orderBy(F.xxhash64(key), key).limit(rows)
-        drawn = part if drawn is None else drawn.unionByName(part)
-    # The sample has 2 * rows short rows at most, whatever the size of the tables, so a broadcast is safe.
-    sample = docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text")).join(F.broadcast(drawn), key)
     part = F.pmod(F.xxhash64(F.lit("part"), key), F.lit(PARTS))
-    sample = stored(sample.select("text", "label", part.alias("part")), "toxicity-sample")
-
-    found = gram_counts(sample.withColumn("kind", F.col("part") * 2 + F.col("label")), "text", "kind", ORDER).toArrow()
-    grams, row = np.unique(found["gram"].to_numpy().view(np.uint64), return_inverse=True)
-    counts = np.zeros((PARTS, 2, len(grams)), np.int64)
-    counts.reshape(2 * PARTS, -1)[found["label"].to_numpy(), row] = found["n"].to_numpy()
-
-    def fitted(plain: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
-        some = np.flatnonzero(plain + toxic)
-        return ToxicityModel.fit(grams[some], toxic[some], plain[some])
-
-    others = docs.sparkSession.sparkContext.broadcast([fitted(*(counts.sum(0) - counts[i])) for i in range(PARTS)])
-
-    def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(PARTS):
-                own = batch.filter(pc.equal(batch.column(2), i))
-                yield pa.RecordBatch.from_arrays([own.column(1), pa.array(others.value[i].margins(own.column(0)))], names=["label", "margin"])
-
-    curve = sample.select("text", "label", "part").mapInArrow(margins, "label long, margin double").toPandas().sort_values(["label", "margin"])
-    model = fitted(*counts.sum(0))
-    if curve["label"].nunique() == 2:
-        y = curve["label"].to_numpy()
-        all_rows = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-        weights = np.array([all_rows[k] / min(all_rows[k], rows) for k in (0, 1)])[y]
-        model.slope, model.offset = _calibrated(curve["margin"].to_numpy(), y, weights)
+    texts = docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text")).join(known, key)
+    texts = stored(texts.select("text", "label", part.alias("part")), "labelled-texts")
+    counts = gram_counts(texts.withColumn("kind", F.col("part") * 2 + F.col("label")), "text", "kind", ORDER)
+    counts = stored(counts.select("gram", "n", F.shiftright("label", 1).alias("part"), (F.col("label") % 2).alias("label")), "labelled-grams")
+
+    def fitted(rows: DataFrame) -> ToxicityModel:
+        by_label = [F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)).alias(name) for y, name in ((1, "toxic"), (0, "plain"))]
+        found = rows.groupBy("gram").agg(*by_label).toArrow()
+        return ToxicityModel.fit(found["gram"].to_numpy().view(np.uint64), found["toxic"].to_numpy(), found["plain"].to_numpy())
+
+    def margins(others: Broadcast, own: DataFrame) -> pd.DataFrame:
+        def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(others.value.margins(batch.column(1)))], names=["label", "margin"])
+
+        found = own.select("label", "text").mapInArrow(scored, "label long, margin double")
+        return found.groupBy("label", F.round("margin", MARGIN_DIGITS).alias("margin")).agg(F.count("*").alias("n")).toPandas()
+
+    curve = []
+    for i in range(PARTS):
+        others = docs.sparkSession.sparkContext.broadcast(fitted(counts.where(F.col("part") != i)))
+        curve.append(margins(others, texts.where(F.col("part") == i)))
+        others.unpersist()
+    points = pd.concat(curve).groupby(["label", "margin"], as_index=False)["n"].sum()
+    model = fitted(counts)
+    if points["label"].nunique() == 2:
+        model.slope, model.offset = _calibrated(*(points[c].to_numpy() for c in ("margin", "label", "n")))
     return model
 
 

@@ -83,6 +83,14 @@ def test_margin_is_the_mean_of_the_most_toxic_words(monkeypatch):
         assert model.margins(pa.array(texts)) == pytest.approx([sum(b) / toxicity.TOP_WORDS for b in best])
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Each text is a made-up word of its own.
+    docs = spark.range(5_000).selectExpr("id AS doc_id", "format_string('w%05d', id) AS text", "int(id % 2000 = 0) AS toxic")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    words = np.array([int.from_bytes(f" w{i:05d}".encode()) for i in range(5_000)], np.uint64)
+    assert np.isin(words, model.seen[0]).all()
+
+
 def test_spans_of_mixed_languages(spark):
     english, greek = "the cat and the dog sat on the mat with the hat ", "και το σκυλί ήταν στο σπίτι με την γάτα "
     german = "der hund und die katze sind nicht auf dem tisch und das ist gut "
