@@ -26,30 +26,43 @@ MARGIN_DIGITS = 3
 # A word's log-likelihoods are divided by its length, and by no less than this many bytes.
 SHORTEST = 8
 TOP_WORDS = 3
+# Bits that mark labelled keys: 16 MB, however many labels there are.
+SLOTS = 2**27
 _BYTE = np.uint64(8)
 
 
 def _without_first_byte(grams: np.ndarray) -> np.ndarray:
     """Packed n-grams as they are without their first byte."""
-    out, open_ = grams.copy(), np.ones(len(grams), bool)
-    for k in range(ORDER - 1, 0, -1):
-        here = open_ & (grams >> np.uint64(8 * k) > 0)
-        out[here] &= np.uint64((1 << 8 * k) - 1)
-        open_ &= ~here
+    out = grams.copy()
+    for k in range(1, ORDER):
+        here = grams >> np.uint64(8 * k) > 0
+        out[here] = grams[here] & np.uint64((1 << 8 * k) - 1)
     return out
 
 
+def _contexts(grams: np.ndarray) -> np.ndarray:
+    """Where each group of sorted n-grams that differ in their last byte only begins."""
+    before = grams >> _BYTE
+    return np.flatnonzero(np.r_[True, before[1:] != before[:-1]])
+
+
 def shared_chances(grams: np.ndarray) -> np.ndarray:
     """The probability of each n-gram's last byte after the bytes before it but the first, by distinct n-grams.
 
     A shorter n-gram counts once for every byte that it follows, in texts of either class, and what is unseen
-    backs off to the next shorter one, down to equal chances for all bytes.
+    backs off to the next shorter one, down to equal chances for all bytes. Where an n-gram's shorter one stands is looked
+    up afterwards, so that only the distinct n-grams of each length are held at once.
     """
-    shorter, row, n = np.unique(_without_first_byte(grams), return_inverse=True, return_counts=True)
-    lower = np.full(len(shorter), 1 / ALPHABET) if (shorter < ALPHABET).all() else shared_chances(shorter)
-    _, context = np.unique(shorter >> _BYTE, return_inverse=True)
-    total, kinds = np.bincount(context, n), np.bincount(context)
-    return ((n - DISCOUNT + DISCOUNT * kinds[context] * lower) / total[context])[row]
+    shorter, n = np.unique(_without_first_byte(grams), return_counts=True)
+    n = n.astype(np.int32)
+    chances = np.full(len(shorter), 1 / ALPHABET) if (shorter < ALPHABET).all() else shared_chances(shorter)
+    first = _contexts(shorter)
+    kinds = np.diff(first, append=len(shorter))
+    chances *= np.repeat(DISCOUNT * kinds, kinds)
+    chances += n
+    chances -= DISCOUNT
+    chances /= np.repeat(np.add.reduceat(n, first, dtype=np.int64), kinds)
+    return chances[np.searchsorted(shorter, _without_first_byte(grams))]
 
 
 @dataclass
@@ -67,19 +80,27 @@ class ToxicityModel:
     @classmethod
     def fit(cls, grams: np.ndarray, toxic: np.ndarray, plain: np.ndarray) -> ToxicityModel:
         """From distinct packed n-grams and how often each class has them."""
-        by = np.argsort(grams)
-        grams, counts = grams[by], (toxic[by].astype(float), plain[by].astype(float))
+        if (grams[1:] < grams[:-1]).any():
+            by = np.argsort(grams)
+            grams, toxic, plain = grams[by], toxic[by], plain[by]
         if not len(grams):
-            return cls((grams, counts[0]), (grams, counts[0]))
-        shared = shared_chances(grams)
-        contexts, at = np.unique(grams >> _BYTE, return_inverse=True)
-        chances, weights = [], []
-        for n in counts:
-            total, kinds = np.bincount(at, n), np.bincount(at, n > 0)
+            return cls((grams, np.zeros(0)), (grams, np.zeros(0)))
+        shared, first = shared_chances(grams), _contexts(grams)
+        size = np.diff(first, append=len(grams))
+
+        def logs(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            total, kinds = np.add.reduceat(n, first), np.add.reduceat(n > 0, first, dtype=np.int64)
             weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-            chances.append(np.maximum(n - DISCOUNT, 0) / np.maximum(total[at], 1) + weight[at] * shared)
-            weights.append(weight)
-        return cls((grams, np.log(chances[0] / chances[1])), (contexts, np.log(weights[0] / weights[1])))
+            chances = np.maximum(n - DISCOUNT, 0)
+            chances /= np.repeat(np.maximum(total, 1), size)
+            chances += np.repeat(weight, size) * shared
+            return np.log(chances, out=chances), np.log(weight)
+
+        seen, backoff = logs(toxic)
+        other = logs(plain)
+        seen -= other[0]
+        backoff -= other[1]
+        return cls((grams, seen), (grams[first] >> _BYTE, backoff))
 
     def word_ratios(self, grams: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The length-normalised log-likelihood ratio of each word."""
@@ -130,6 +151,21 @@ def _calibrated(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     return float(w[0]), float(w[1])
 
 
+def _likely_labelled(docs: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """The rows of ``docs`` whose key is in ``known``, and few others.
+
+    Each known key marks a bit by its hash. With these marks tasks leave out most texts without a label before a shuffle.
+    """
+    if docs.schema[key].dataType != known.schema[key].dataType:
+        return docs  # Equal keys of two types have different hashes.
+    slot = f"pmod(xxhash64(`{key}`), {SLOTS}L) + 1"
+    marked = known.selectExpr(f"{slot} AS slot").selectExpr("bitmap_bucket_number(slot) AS bucket", "bitmap_bit_position(slot) AS at")
+    marks = marked.repartition("bucket").groupBy("bucket").agg(F.expr("bitmap_construct_agg(at)").alias("marks"))
+    at = f"bitmap_bit_position({slot})"
+    byte = f"cast(conv(hex(substring(marks, int({at} div 8) + 1, 1)), 16, 10) AS int)"
+    return docs.join(F.broadcast(marks), F.expr(f"bitmap_bucket_number({slot}) = bucket AND getbit({byte}, int({at} % 8)) = 1"), "left_semi")
+
+
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Fit the models on all labelled texts (1 toxic, 0 ordinary).
 
@@ -137,17 +173,22 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     the words of the corpus, not with its texts. For the curve from margins to probabilities each text is scored by models of
     the other parts. Without texts of both labels every text scores the same.
     """
-    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(key).agg(F.max(label).cast("long").alias("label"))
+    labels = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
+    known = labels.groupBy(key).agg(F.max(label).cast("long").alias("label"))
     part = F.pmod(F.xxhash64(F.lit("part"), key), F.lit(PARTS))
-    texts = docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text")).join(known, key)
+    texts = _likely_labelled(docs.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text")), labels, key).join(known, key)
     texts = stored(texts.select("text", "label", part.alias("part")), "labelled-texts")
     counts = gram_counts(texts.withColumn("kind", F.col("part") * 2 + F.col("label")), "text", "kind", ORDER)
-    counts = stored(counts.select("gram", "n", F.shiftright("label", 1).alias("part"), (F.col("label") % 2).alias("label")), "labelled-grams")
+    # A row for each n-gram with its counts by part and label, so that no model needs a shuffle.
+    by_kind = [F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(2 * PARTS)]
+    counts = stored(counts.groupBy("gram").agg(*by_kind), "labelled-grams")
 
-    def fitted(rows: DataFrame) -> ToxicityModel:
-        by_label = [F.sum(F.when(F.col("label") == y, F.col("n")).otherwise(0)).alias(name) for y, name in ((1, "toxic"), (0, "plain"))]
-        found = rows.groupBy("gram").agg(*by_label).toArrow()
-        return ToxicityModel.fit(found["gram"].to_numpy().view(np.uint64), found["toxic"].to_numpy(), found["plain"].to_numpy())
+    def fitted(parts: list[int]) -> ToxicityModel:
+        toxic, plain = (sum(F.col(f"n{2 * i + y}") for i in parts) for y in (1, 0))
+        found = counts.select("gram", toxic.alias("toxic"), plain.alias("plain")).where("toxic + plain > 0").toArrow()
+        grams, toxic, plain = (found[c].to_numpy() for c in ("gram", "toxic", "plain"))
+        del found  # The fit needs this memory.
+        return ToxicityModel.fit(grams.view(np.uint64), toxic, plain)
 
     def margins(others: Broadcast, own: DataFrame) -> pd.DataFrame:
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,11 +200,11 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
     curve = []
     for i in range(PARTS):
-        others = docs.sparkSession.sparkContext.broadcast(fitted(counts.where(F.col("part") != i)))
+        others = docs.sparkSession.sparkContext.broadcast(fitted([k for k in range(PARTS) if k != i]))
         curve.append(margins(others, texts.where(F.col("part") == i)))
-        others.unpersist()
+        others.destroy()
     points = pd.concat(curve).groupby(["label", "margin"], as_index=False)["n"].sum()
-    model = fitted(counts)
+    model = fitted([*range(PARTS)])
     if points["label"].nunique() == 2:
         model.slope, model.offset = _calibrated(*(points[c].to_numpy() for c in ("margin", "label", "n")))
     return model

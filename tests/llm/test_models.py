@@ -91,6 +91,25 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert np.isin(words, model.seen[0]).all()
 
 
+def test_toxicity_training_leaves_no_model_in_memory(spark, monkeypatch):
+    sent, send = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(send(self, value)) or sent[-1])
+    docs = spark.createDataFrame([(i, "nice tea" if i % 2 else "bad tea", i % 2) for i in range(20)], "doc_id long, text string, toxic int")
+    toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert len(sent) == toxicity.PARTS
+    for model in sent:
+        with pytest.raises(Exception, match="destroyed"):
+            model.unpersist()
+
+
+def test_texts_without_label_are_left_out_early(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'tea' AS text")
+    known = docs.where("doc_id % 10 = 3").select("doc_id")
+    likely = toxicity._likely_labelled(docs, known, "doc_id")
+    assert likely.join(known, "doc_id", "left_semi").count() == 2_000 and likely.count() < 2_100
+    assert toxicity._likely_labelled(docs, known.selectExpr("int(doc_id) AS doc_id"), "doc_id").count() == 20_000
+
+
 def test_spans_of_mixed_languages(spark):
     english, greek = "the cat and the dog sat on the mat with the hat ", "και το σκυλί ήταν στο σπίτι με την γάτα "
     german = "der hund und die katze sind nicht auf dem tisch und das ist gut "
