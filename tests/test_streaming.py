@@ -125,3 +125,14 @@ def test_ledger_stream_survives_stops_and_new_groups(spark, tmp_path, monkeypatc
     other = index_of([("H", "CC_B")])
     SL.StatementPublisher(other, layout, layout_rows, root).catch_up(spark)
     expect(so_far, other)
+
+
+def test_ledger_stream_writes_each_statement_once(spark, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(SL, "stored", lambda df, name, store=SL.stored: kept.append(df.columns) or store(df, name))
+    layout = spark.createDataFrame(W.LAYOUT, INPUT_SCHEMAS["stmt_layout"])
+    index = G.flatten_groups(spark.createDataFrame(W.GROUPS, INPUT_SCHEMAS["dept_groups"]))
+    ledger = spark.createDataFrame(W.LEDGER, INPUT_SCHEMAS["ledger_lines"])
+    SL.StatementPublisher(index, layout, ST.read_layout(layout), str(tmp_path)).write_batch(ST.dept_cells(ledger), 0)
+    assert SL.read_statements(spark, str(tmp_path)).count() > 0
+    assert not [columns for columns in kept if "line_no" in columns]
